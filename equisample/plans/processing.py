@@ -33,6 +33,21 @@ def versioned_readings(spark: SparkSession, tables: str, lateness_ms: int = LATE
     return flag_late(r, lateness_ms)
 
 
+def processor_windows(readings: DataFrame, width_ms: int = SECOND_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """What a closed-window processor appends after consuming bound readings with ``version``."""
+    ok = flag_late(readings, lateness_ms).where(~F.col("late"))
+    frontier = final_frontier(ok, lateness_ms, width_ms)
+    return resample(ok, width_ms, end=frontier - F.lit(int(width_ms)),
+                    info=F.lit("closed windows below the final watermark"))
+
+
+def unfinished_windows(readings: DataFrame, width_ms: int = SECOND_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
+    """The windows from the final frontier to each key's last bucket, which the processor has not emitted."""
+    ok = flag_late(readings, lateness_ms).where(~F.col("late"))
+    frontier = final_frontier(ok, lateness_ms, width_ms)
+    return resample(ok, width_ms, start=frontier, info=F.lit("finish from the final watermark"))
+
+
 def late_readings(spark: SparkSession, tables: str) -> DataFrame:
     """Readings the streaming processor ignores as late, with how far behind they were."""
     f = versioned_readings(spark, tables)
@@ -42,14 +57,9 @@ def late_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 def breakpoint_processor(spark: SparkSession, tables: str) -> DataFrame:
     """What the streaming processor has appended once it has consumed the whole table."""
-    ok = versioned_readings(spark, tables).where(~F.col("late"))
-    frontier = final_frontier(ok, LATENESS_MS, SECOND_MS)
-    return resample(ok, SECOND_MS, end=frontier - F.lit(SECOND_MS),
-                    info=F.lit("closed windows below the final watermark"))
+    return processor_windows(sensor_readings(spark, tables, keep=("eventTime", "version")))
 
 
 def finish_bounded_table(spark: SparkSession, tables: str) -> DataFrame:
     """After the stream stops, each sensor's windows from the frontier up to its last reading."""
-    ok = versioned_readings(spark, tables).where(~F.col("late"))
-    frontier = final_frontier(ok, LATENESS_MS, SECOND_MS)
-    return resample(ok, SECOND_MS, start=frontier, info=F.lit("finish from the final watermark"))
+    return unfinished_windows(sensor_readings(spark, tables, keep=("eventTime", "version")))

@@ -18,11 +18,18 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "equisample",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session for local runs and tests; on a cluster, use the cluster's own builder."""
+                  extra: dict[str, str] | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session for local runs and tests; on a cluster, use the cluster's own builder.
+
+    In local mode the driver JVM runs all tasks, so ``driver_memory`` is the
+    memory of the whole engine.
+    """
     b = (SparkSession.builder.master(master).appName(app)
+         .config("spark.driver.memory", driver_memory)
+         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-         .config("spark.ui.enabled", "false"))
+         .config("spark.ui.enabled", "false")
+         .config("spark.ui.showConsoleProgress", "false"))
     for k, v in {**SESSION_DEFAULTS, **(extra or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
