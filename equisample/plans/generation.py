@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisample.functions.generate import breakpoint_reading, pick_key
+from equisample.functions.time import as_instant, epoch_millis
 from equisample.operators.audit import assert_checks_ok, sampled_checks
 from equisample.operators.readings import bind_readings
 from equisample.operators.resample import resample
@@ -17,11 +18,15 @@ DEFAULT_SEED = 42
 
 def breakpoints_from_counter(ticks: DataFrame, seed: int = DEFAULT_SEED, counter: str = "value",
                              time: str = "timestamp") -> DataFrame:
-    """Keyed, gappy readings ``(value, id, data, eventTime)`` from a counter ``(timestamp, value)``."""
+    """Keyed, gappy readings ``(value, id, data, eventTime)`` from a counter ``(timestamp, value)``.
+
+    Zone-less counter times are read as UTC.
+    """
     v = F.col(counter)
+    dtype = ticks.schema[time].dataType
     return ticks.select(v.alias("value"), pick_key(seed, v).alias("id"),
-                        breakpoint_reading(seed, v, F.unix_millis(F.col(time))).alias("data"),
-                        F.col(time).alias("eventTime"))
+                        breakpoint_reading(seed, v, epoch_millis(F.col(time), dtype)).alias("data"),
+                        as_instant(F.col(time), dtype).alias("eventTime"))
 
 
 def generate_breakpoints(spark: SparkSession, tables: str, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -58,3 +58,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/equisample/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executors' Python workers.
+
+    Stateful streaming runs library code inside Python workers. When the
+    package is not installed on the cluster, a zip of it is written once per
+    session under the checkpoint root and added with ``addPyFile``.
+    """
+    import importlib.util
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_equisample_shipped", False):
+        return
+    pkg = os.path.dirname(importlib.util.find_spec("equisample").origin)
+    folder = run_folder(spark, "package")
+    if "://" in folder and not folder.startswith("file:"):
+        return
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(f"{local}/equisample", "zip", os.path.dirname(pkg), "equisample")
+    sc.addPyFile(archive)
+    sc._equisample_shipped = True

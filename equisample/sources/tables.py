@@ -38,6 +38,18 @@ def table_schema(spark: SparkSession, folder: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(table_path(folder, name, fmt)).schema
 
 
+def stream_source(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Path to read table ``name`` as a stream.
+
+    A file stream watches a directory; a table stored as one file is watched
+    through a glob that matches only that file.
+    """
+    p = table_path(folder, name, fmt)
+    if os.path.isfile(p):
+        return p[:-1] + "[" + p[-1] + "]"
+    return p
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """An append-only table read as a stream, with a declared schema.

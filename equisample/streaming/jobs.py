@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from equisample.operators.readings import bind_readings
+from equisample.session import ship_package
 from equisample.sources.tables import read_stream
 from equisample.streaming.processor import resample_stream
 
@@ -34,6 +35,7 @@ def start_processor(spark: SparkSession, source: str, schema: StructType, sink:
     Rows without a value or a time are dropped before the watermark; copies of
     a write are collapsed inside each sensor's transition.
     """
+    ship_package(spark)
     raw = read_stream(spark, source, schema, fmt, max_files_per_trigger)
     readings = bind_readings(raw, dedupe=False)
     out = resample_stream(readings, width_ms, lateness, emit, idle, idle_timeout_ms)
