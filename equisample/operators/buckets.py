@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisample.functions.time import bucket_start
+from equisample.session import reliable_checkpoint
 
 # Buckets per chunk when linking buckets across a key's time line.
 CHUNK_WINDOWS = 4096
@@ -68,8 +69,8 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
                  carry: Sequence[str] = (), tie_on_value: bool = False) -> DataFrame:
     """One row per key and occupied bucket ``b``.
 
-    Columns: ``keys..., b, n, total, last_v`` and ``last_<c>`` for each column ``c``
-    in ``carry``, all taken from the bucket's latest reading (largest ``t``, then
+    Columns: ``keys..., b, n, total, last_v, last_t`` and ``last_<c>`` for each
+    column ``c`` in ``carry``, all taken from the bucket's latest reading (largest ``t``, then
     smallest ``seq``; with ``tie_on_value`` then smallest ``v``). When the width
     varies per row, name its column among ``keys``.
     """
@@ -80,21 +81,29 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
         order = latest_key()
     df = readings.withColumn("b", bucket_start(F.col("t"), w)).withColumn("_ord", order)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"),
-            F.max_by("v", "_ord").alias("last_v")]
-    aggs += [F.max_by(c, "_ord").alias(f"last_{c}") for c in carry]
+            F.max_by("v", "_ord").alias("last_v"), F.max("t").alias("last_t")]
+    aggs += [F.max_by(c, "_ord").alias(f"last_{c}") for c in carry if c not in ("t", "v")]
     return df.groupBy(*keys, "b").agg(*aggs)
 
 
 def link_buckets(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Column,
-                 fields: Sequence[str] = ("last_v",), chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
+                 fields: Sequence[str] = ("last_v",), chunk_windows: int = CHUNK_WINDOWS,
+                 materialize: bool = True) -> DataFrame:
     """Link each occupied bucket to its key's previous and next occupied bucket.
 
     Adds ``prev_<f>`` (field ``f`` of the previous occupied bucket, null for the
     key's first bucket) for every ``f`` in ``fields``, and ``next_b`` (null for the
     key's last bucket).
+
+    The buckets feed both the in-chunk window and the chunk summaries. The
+    optimizer plans the two branches differently, so their shuffles cannot be
+    shared; with ``materialize`` the buckets are checkpointed once instead of
+    being recomputed from the input in each branch.
     """
     w = width_col(width_ms)
     keys = list(keys)
+    if materialize and not stats.isStreaming:
+        stats = reliable_checkpoint(stats)
     base = stats.withColumn("_chunk", F.floor(F.col("b") / (w * F.lit(int(chunk_windows)))).cast("long"))
     inner = Window.partitionBy(*keys, "_chunk").orderBy("b")
     s = base.select("*",

@@ -42,7 +42,7 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
     ``dedupe`` (replayed rows are whole-row copies, so equal ``seq`` means equal row), widens the value to DOUBLE
     (NaN is kept) and adds ``t``, the event time in epoch milliseconds.
 
-    De-duplication shuffles on whole rows, ``seq`` included, which spreads evenly whatever the key
+    De-duplication shuffles on ``seq``, which spreads evenly whatever the key
     distribution, so a hot sensor does not land in one task.
     """
     cond = F.col(value).isNotNull() & F.col(time).isNotNull()
@@ -53,8 +53,10 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
     if dedupe and seq:
         # Rows that share a seq are whole-row copies, so a distinct over the
         # kept columns is the de-duplication; unlike dropDuplicates it groups
-        # on keys only and runs as a hash aggregate.
-        df = df.distinct()
+        # on keys only and runs as a hash aggregate. Hash-partitioning on seq
+        # satisfies the distinct's distribution, so the aggregate runs after
+        # the one shuffle, in parallel, instead of in the scan tasks.
+        df = df.repartition(F.col(seq)).distinct()
     tdt = _dtype(raw, time)
     out: list[Column] = [F.col(k) for k in keys]
     out.append(epoch_millis(F.col(time), tdt).alias("t"))

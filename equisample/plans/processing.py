@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisample.functions.time import millis_to_timestamp
+from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets, window_mean
 from equisample.operators.lateness import final_frontier, flag_late
-from equisample.operators.resample import resample
+from equisample.session import reliable_checkpoint
 from equisample.plans.resampling import SECOND_MS, sensor_readings
 
 LATENESS_MS = 60_000
@@ -33,19 +35,28 @@ def versioned_readings(spark: SparkSession, tables: str, lateness_ms: int = LATE
     return flag_late(r, lateness_ms)
 
 
+def _split_at_frontier(readings: DataFrame, width_ms: int, lateness_ms: int, before: bool, info: str) -> DataFrame:
+    ok = flag_late(readings, lateness_ms).where(~F.col("late"))
+    stats = reliable_checkpoint(bucket_stats(ok, ["id"], width_ms))
+    frontier = final_frontier(stats.select(F.col("last_t").alias("t")), lateness_ms, width_ms)
+    linked = link_buckets(stats, ["id"], width_ms, materialize=False)
+    if before:
+        win = expand_windows(linked, width_ms, end=frontier - F.lit(int(width_ms)))
+    else:
+        win = expand_windows(linked, width_ms, start=frontier)
+    value = F.when(F.col("at_bucket"), window_mean()).otherwise(F.col("last_v"))
+    return win.select("id", value.alias("value"), millis_to_timestamp("window_start").alias("windowStart"),
+                      F.lit(int(width_ms)).cast("long").alias("windowSize"), F.lit(info).alias("info"))
+
+
 def processor_windows(readings: DataFrame, width_ms: int = SECOND_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """What a closed-window processor appends after consuming bound readings with ``version``."""
-    ok = flag_late(readings, lateness_ms).where(~F.col("late"))
-    frontier = final_frontier(ok, lateness_ms, width_ms)
-    return resample(ok, width_ms, end=frontier - F.lit(int(width_ms)),
-                    info=F.lit("closed windows below the final watermark"))
+    return _split_at_frontier(readings, width_ms, lateness_ms, True, "closed windows below the final watermark")
 
 
 def unfinished_windows(readings: DataFrame, width_ms: int = SECOND_MS, lateness_ms: int = LATENESS_MS) -> DataFrame:
     """The windows from the final frontier to each key's last bucket, which the processor has not emitted."""
-    ok = flag_late(readings, lateness_ms).where(~F.col("late"))
-    frontier = final_frontier(ok, lateness_ms, width_ms)
-    return resample(ok, width_ms, start=frontier, info=F.lit("finish from the final watermark"))
+    return _split_at_frontier(readings, width_ms, lateness_ms, False, "finish from the final watermark")
 
 
 def late_readings(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from equisample.operators.readings import instants
 
@@ -23,16 +23,30 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Snapshot of a table, with zone-less timestamps as UTC instants."""
-    return instants(spark.read.format(fmt).load(table_path(folder, name, fmt)))
+def utc_schema(schema: StructType) -> StructType:
+    """The schema with zone-less timestamp columns declared as ``TIMESTAMP``.
+
+    Parquet reads a zone-less timestamp column declared as ``TIMESTAMP`` as the
+    stored UTC instant, with no per-row conversion, and time filters on it can
+    still reach the scan.
+    """
+    return StructType([StructField(f.name, TimestampType() if isinstance(f.dataType, TimestampNTZType) else f.dataType,
+                                   f.nullable, f.metadata) for f in schema.fields])
 
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Snapshot of the table at ``path``."""
+    """Snapshot of the table at ``path``, with zone-less timestamps as UTC instants."""
+    schema = spark.read.format(fmt).load(path).schema
+    if fmt == "parquet":
+        return spark.read.format(fmt).schema(utc_schema(schema)).load(path)
     return instants(spark.read.format(fmt).load(path))
 
 
+def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Snapshot of a table, with zone-less timestamps as UTC instants."""
+    return read_path(spark, table_path(folder, name, fmt), fmt)
+
+
 def table_schema(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> StructType:
     """Declared schema of a table, as a stream over it must state it up front."""
     return spark.read.format(fmt).load(table_path(folder, name, fmt)).schema
@@ -57,7 +71,7 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     With ``max_files_per_trigger=1`` each micro-batch holds one file, so a table
     written one commit per file is replayed commit by commit, in file order.
     """
-    r = spark.readStream.format(fmt).schema(schema)
+    r = spark.readStream.format(fmt).schema(utc_schema(schema) if fmt == "parquet" else schema)
     if max_files_per_trigger is not None:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return instants(r.load(path))
