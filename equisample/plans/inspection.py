@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equisample.functions.time import bucket_start, epoch_micros, millis_to_timestamp
+from equisample.functions.time import bucket_start, epoch_micros
 from equisample.operators.asof import values_as_of
 from equisample.operators.audit import readings_profile
 from equisample.operators.buckets import latest_key
@@ -66,6 +66,3 @@ def reading_micros(spark: SparkSession, tables: str) -> DataFrame:
     r = sensor_readings(spark, tables, keep=("eventTime",))
     return r.withColumn("t_us", epoch_micros(F.col("eventTime")))
 
-
-__all__ = ["clean_readings", "bucket_readings", "series_bounds", "values_asof", "series_view",
-           "readings_audit", "millis_to_timestamp", "reading_micros"]

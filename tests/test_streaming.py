@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    DoubleType, FloatType, LongType, StringType, StructField, StructType, TimestampType,
+    FloatType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from equisample.operators.readings import bind_readings
