@@ -1,0 +1,136 @@
+"""Property: for any split of a table into micro-batches, the processor's transition emits
+exactly the closed windows of the batch rule over the non-late readings.
+
+The transition runs here without Spark, driven the way Structured Streaming
+drives it: the watermark of a batch is the largest event time of all earlier
+batches minus the lateness; rows at or below it are dropped before the call;
+keys with data are called, then keys whose event-time timeout lies below the
+watermark; after the last batch one more batch runs on the final watermark.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from equisample.streaming.processor import make_transition
+
+W = 1000
+LATE = 60_000
+
+
+class State:
+    """The parts of Spark's GroupState that the transition uses."""
+
+    def __init__(self, watermark, stored, timed_out):
+        self._wm, self._s, self.hasTimedOut, self.timeout = watermark, stored, timed_out, None
+
+    def getCurrentWatermarkMs(self):
+        return self._wm
+
+    @property
+    def exists(self):
+        return self._s is not None
+
+    @property
+    def get(self):
+        return self._s
+
+    def update(self, s):
+        self._s = tuple(s)
+
+    def setTimeoutTimestamp(self, ts):
+        self.timeout = ts
+
+    def setTimeoutDuration(self, ms):
+        self.timeout = None
+
+
+def run_stream(batches):
+    fn = make_transition(W, "closed", "event_time")
+    states, timeouts, out = {}, {}, []
+    wm, seen_max = 0, None
+
+    def call(key, frame, timed_out):
+        s = State(wm, states.get(key), timed_out)
+        for f in fn((key,), iter([frame] if frame is not None else []), s):
+            out.append(f)
+        states[key] = s._s
+        timeouts[key] = s.timeout
+
+    for batch in [*batches, None]:
+        if batch is not None and len(batch):
+            kept = batch[np.maximum(batch["t"], 0) * 1000 + 999 > wm * 1000]
+            for key, g in kept.groupby("id"):
+                call(key, g[["t", "v", "seq"]].reset_index(drop=True), False)
+            with_data = set(kept["id"])
+        else:
+            with_data = set()
+        for key, ts in list(timeouts.items()):
+            if key not in with_data and ts is not None and ts < wm:
+                call(key, None, True)
+        if batch is not None and len(batch):
+            m = int(np.maximum(batch["t"], 0).max())
+            seen_max = m if seen_max is None else max(seen_max, m)
+            wm = max(wm, seen_max - LATE)
+    frames = [f for f in out if len(f)]
+    res = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["id", "value", "window_start"])
+    return res
+
+
+def expected(batches):
+    rows = []
+    prior = None
+    for k, b in enumerate(batches):
+        b = b.drop_duplicates("seq")
+        late = (b["t"] < prior - LATE) if prior is not None else pd.Series(False, index=b.index)
+        rows.append(b[~late])
+        if len(b):
+            prior = b["t"].max() if prior is None else max(prior, b["t"].max())
+    ok = pd.concat(rows, ignore_index=True)
+    if prior is None or ok.empty:
+        return {}
+    frontier = (prior - LATE) - (prior - LATE) % W
+    want = {}
+    for key, g in ok.groupby("id"):
+        b0 = g["t"].min() - g["t"].min() % W
+        for b in range(int(b0), int(frontier), W):
+            own = g[(g["t"] >= b) & (g["t"] < b + W)]["v"].tolist()
+            before = g[g["t"] < b].sort_values(["t", "seq"], ascending=[False, True])
+            members = own + ([before["v"].iloc[0]] if len(before) else [])
+            want[(key, b)] = sum(members) / len(members)
+    return want
+
+
+reading = st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 240_000),
+                    st.one_of(st.integers(0, 9).map(float), st.just(math.nan)),
+                    st.integers(0, 150_000), st.booleans())
+
+
+@settings(max_examples=80, deadline=None)
+@given(st.lists(reading, min_size=1, max_size=60), st.lists(st.integers(0, 59), max_size=6))
+def test_any_batch_split_gives_the_batch_rule(rows, cuts):
+    # Made-up readings: (sensor, time, value, arrival delay, replayed copy).
+    recs = []
+    for seq, (key, t, v, delay, copy) in enumerate(rows):
+        recs.append((key, t, v, seq, t + delay))
+        if copy:
+            recs.append((key, t, v, seq, t + delay))
+    df = pd.DataFrame(recs, columns=["id", "t", "v", "seq", "arrival"]).sort_values("arrival", kind="mergesort")
+    df = df.reset_index(drop=True)
+    # Copies of a write arrive together: cut only between different writes.
+    bounds = sorted({c for c in cuts if 0 < c < len(df) and df["seq"].iloc[c] != df["seq"].iloc[c - 1]})
+    edges = [0, *bounds, len(df)]
+    batches = [df.iloc[edges[i]:edges[i + 1]][["id", "t", "v", "seq"]] for i in range(len(edges) - 1)]
+    got = run_stream(batches)
+    assert not got.duplicated(["id", "window_start"]).any()
+    got_map = {(r.id, int(r.window_start)): r.value for r in got.itertuples()}
+    want = expected(batches)
+    assert set(got_map) == set(want)
+    for k, v in want.items():
+        g = got_map[k]
+        assert (math.isnan(v) and math.isnan(g)) or abs(g - v) <= 1e-9 * max(1.0, abs(v)), (k, g, v)
