@@ -135,3 +135,19 @@ def test_ingest_keeps_each_write_once(spark, scratch):
     usable = df[df["data"].notna() & df["eventTime"].notna()].drop_duplicates("seq")
     assert sorted(got["seq"]) == sorted(usable["seq"])
     assert got["data"].dtype == "float64"
+
+
+def test_eager_frontier_emits_each_window_once_and_covers_closed(spark, scratch):
+    df = made_up_commits(seed=21)
+    write_commits(df, f"{scratch}/src")
+    start_processor(spark, f"{scratch}/src", RAW, f"{scratch}/out", f"{scratch}/ck", emit="eager") \
+        .awaitTermination(300)
+    got = sink_rows(spark, f"{scratch}/out")
+    assert not got.duplicated(["id", "windowStart"]).any()
+    for _, g in got.groupby("id"):
+        starts = g["windowStart"].sort_values().astype("int64") // 1_000_000
+        assert (starts.diff().dropna() == 1000).all(), "windows of a sensor must be contiguous"
+    closed = batch_expectation(spark, df)
+    keys_closed = set(zip(closed["id"], closed["windowStart"]))
+    keys_eager = set(zip(got["id"], got["windowStart"]))
+    assert keys_closed <= keys_eager
