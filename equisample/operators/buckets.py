@@ -143,10 +143,11 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
     ``end`` a key stops at its last occupied bucket.
 
     Adds ``window_start`` (epoch ms) and ``at_bucket`` (true for window ``b``).
-    A bucket followed by at most ``chunk_windows`` windows expands in place.
-    Longer gaps are cut into pieces of ``chunk_windows`` windows, and the
-    pieces are hash-partitioned before expansion, so one long gap is generated
-    by many tasks and no array grows with its length.
+    Each bucket's range is cut into pieces of ``chunk_windows`` windows, and the
+    pieces, about one per bucket, are hash-partitioned over all task slots
+    before expansion: a long gap is generated by many tasks, and output
+    generation keeps full parallelism even when the shuffled buckets are few.
+    No array grows with the length of a gap.
     """
     w = width_col(width_ms)
     lo = F.col("b") if start is None else F.greatest(F.col("b"), _as_col(start))
@@ -156,16 +157,21 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
         e = _as_col(end)
         hi = F.least(F.coalesce(F.col("next_b") - w, e), e)
     step = w * F.lit(int(chunk_windows))
-    df = linked.select("*", lo.alias("_lo"), hi.alias("_hi")).where(F.col("_hi") >= F.col("_lo"))
-    short = df.where(F.col("_hi") - F.col("_lo") < step)
-    short = short.select("*", F.explode(F.sequence(F.col("_lo"), F.col("_hi"), w)).alias("window_start"))
-    long = df.where(F.col("_hi") - F.col("_lo") >= step)
-    long = (long.select("*", F.explode(F.sequence(F.col("_lo"), F.col("_hi"), step)).alias("_piece"))
-            .repartition(F.col("b"), F.col("_piece")))
+    df = linked.select("*", F.explode(F.when(hi >= lo, F.sequence(lo, hi, step))).alias("_piece"), hi.alias("_hi"))
+    df = spread(df, "b", "_piece")
     piece = F.sequence(F.col("_piece"), F.least(F.col("_piece") + step - w, F.col("_hi")), w)
-    long = long.select("*", F.explode(piece).alias("window_start")).drop("_piece")
-    out = short.unionByName(long).drop("_lo", "_hi")
-    return out.withColumn("at_bucket", F.col("window_start") == F.col("b"))
+    df = df.select("*", F.explode(piece).alias("window_start")).drop("_piece", "_hi")
+    return df.withColumn("at_bucket", F.col("window_start") == F.col("b"))
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` over all task slots of the cluster.
+
+    An explicit partition count keeps adaptive execution from coalescing a
+    small input whose rows each generate much output.
+    """
+    n = max(int(df.sparkSession.sparkContext.defaultParallelism), 1)
+    return df.repartition(n, *[F.col(c) for c in cols])
 
 
 def _as_col(x: int | Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisample.operators.buckets import bucket_stats, width_col
+from equisample.operators.buckets import bucket_stats, spread, width_col
 
 PIECE_WINDOWS = 4096
 
@@ -31,7 +31,7 @@ def expand_range(df: DataFrame, lo: Column, hi: Column, width_ms: int | str | Co
     df = df.select("*", F.explode(F.when(hi >= lo, F.sequence(lo, hi, step))).alias("_piece"),
                    hi.alias("_piece_hi"))
     if spread_by is not None:
-        df = df.repartition(*[F.col(c) for c in spread_by], F.col("_piece"))
+        df = spread(df, *spread_by, "_piece")
     piece = F.sequence(F.col("_piece"), F.least(F.col("_piece") + step - w, F.col("_piece_hi")), w)
     return df.select("*", F.explode(piece).alias(out)).drop("_piece", "_piece_hi")
 
