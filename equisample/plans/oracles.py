@@ -1,4 +1,4 @@
-"""Reference SQL, for DuckDB, stating what each named job returns.
+"""SQL statements, for DuckDB, of what each named job returns.
 
 Each statement runs over the job's input tables registered as views under their
 table names. It is written as a direct statement of the rule, independent of
@@ -16,6 +16,6 @@ def oracle_sql(name: str) -> str:
 
 
 def oracle_names() -> list[str]:
-    """Names of all jobs that have reference SQL."""
+    """Names of all jobs that have a SQL statement."""
     d = resources.files("equisample.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in d.iterdir() if p.name.endswith(".sql"))

@@ -34,7 +34,7 @@ def test_bucket_floor(spark, t, w, b):
 
 
 def test_golden_means(spark):
-    # Window size 3 over 0..16 with six readings: the reference's own expected values.
+    # Window size 3 over 0..16 with six readings: the worked example of the rule.
     r = readings(spark, [(0, 11), (1, 22), (8, 88), (9, 99), (11, 1111), (12, 1212)])
     got = values(resample_windows(r, ["id"], 3, start=0, end=15))
     assert got == [(0, 16.5), (3, 22.0), (6, 55.0), (9, 432.6666666666667), (12, 1161.5), (15, 1212.0)]
