@@ -41,7 +41,7 @@ def series_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 def values_asof(spark: SparkSession, tables: str, instant_ms: int = SNAPSHOT_MS) -> DataFrame:
     """Every sensor's latest reading strictly before one instant."""
-    r = sensor_readings(spark, tables, keep=("eventTime",))
+    r = sensor_readings(spark, tables, keep=("eventTime",), before_ms=instant_ms)
     s = values_as_of(r, ["id"], instant_ms, fields=("eventTime", "v", "seq"))
     return s.select("id", "eventTime", F.col("v").alias("value"), "seq")
 

@@ -34,10 +34,19 @@ RANGE_START_MS = utc_ms(2026, 2, 2, 8)
 RANGE_END_MS = utc_ms(2026, 2, 2, 9)
 
 
-def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Usable readings of the ``readings`` table, one per write."""
+def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = (),
+                    before_ms: int | None = None) -> DataFrame:
+    """Usable readings of the ``readings`` table, one per write.
+
+    With ``before_ms``, only readings with ``t < before_ms``; the condition is
+    put on the stored event time, where it reaches the Parquet scan.
+    """
     use_utc(spark)
-    return bind_readings(read_table(spark, tables, "readings"), keep=keep)
+    raw = read_table(spark, tables, "readings")
+    if before_ms is not None:
+        # t < T exactly when the event time lies before the instant T ms.
+        raw = raw.where(F.col("eventTime") < F.timestamp_millis(F.lit(int(before_ms))))
+    return bind_readings(raw, keep=keep)
 
 
 def resample_batch(spark: SparkSession, tables: str) -> DataFrame:
