@@ -61,8 +61,14 @@ def resample_hourly(spark: SparkSession, tables: str) -> DataFrame:
 
 def resample_range(spark: SparkSession, tables: str, start_ms: int = RANGE_START_MS,
                    end_ms: int = RANGE_END_MS) -> DataFrame:
-    """All sensors over one fixed range of one-second windows; earlier readings give the carry."""
-    return resample(sensor_readings(spark, tables), SECOND_MS, start=start_ms, end=end_ms)
+    """All sensors over one fixed range of one-second windows; earlier readings give the carry.
+
+    Readings from the end of the last window on can neither sit in a window nor
+    be a carry, so they are filtered at the scan; readings before the range
+    are all kept for the carry.
+    """
+    readings = sensor_readings(spark, tables, before_ms=end_ms + SECOND_MS)
+    return resample(readings, SECOND_MS, start=start_ms, end=end_ms)
 
 
 def resample_requests(spark: SparkSession, tables: str) -> DataFrame:
