@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from equisample.llm.exact_dedup import exact_duplicates
+from equisample.llm.jaccard import similar_documents
 from equisample.llm.tables import read
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the document of equal text that stays."""
     return exact_duplicates(read(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of texts that share nine tenths of their three-word shingles."""
+    return similar_documents(read(spark, folder, "documents"), words=3, percent=90)
