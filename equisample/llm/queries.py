@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equisample.llm.exact_dedup import exact_duplicates
 from equisample.llm.jaccard import similar_documents
+from equisample.llm.language_model import score_quality
+from equisample.llm.mixing import mix
+from equisample.llm.packing import pack
 from equisample.llm.tables import read
 
 
+def vocabulary() -> str:
+    """The word-based vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the document of equal text that stays."""
     return exact_duplicates(read(spark, folder, "documents"))
@@ -17,3 +27,18 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of texts that share nine tenths of their three-word shingles."""
     return similar_documents(read(spark, folder, "documents"), words=3, percent=90)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its perplexity under a model of trusted text and whether it is kept."""
+    return score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words a mix of all sources by weight takes."""
+    return mix(read(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """For every piece of a document, its place in a training sequence."""
+    return pack(read(spark, folder, "documents"), vocabulary())

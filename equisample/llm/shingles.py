@@ -116,3 +116,14 @@ def slices(batch: pa.RecordBatch, text: str, most: int = 4 << 20) -> Iterator[pa
         b = max(a + 1, int(np.searchsorted(bounds, bounds[a] + most, side="right")) - 1)
         yield batch.slice(a, b - a)
         a = b
+
+
+def count_words(column: pa.Array) -> np.ndarray:
+    """The number of words of each text."""
+    data, bounds = text_bytes(column)
+    word = ~SPACE[data]
+    start = word.copy()
+    start[1:] &= ~word[:-1]
+    first = bounds[:-1][bounds[:-1] < len(data)]
+    start[first] = word[first]
+    return np.diff(np.concatenate(([0], np.cumsum(start)))[bounds])
