@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equisample.llm.exact_dedup import exact_duplicates
 from equisample.llm.jaccard import similar_documents
 from equisample.llm.language_model import score_quality
 from equisample.llm.mixing import mix
+from equisample.llm.neighbours import nearest
 from equisample.llm.packing import pack
 from equisample.llm.tables import read
+from equisample.llm.toxicity import score_toxicity
 
 
 def vocabulary() -> str:
@@ -42,3 +45,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """For every piece of a document, its place in a training sequence."""
     return pack(read(spark, folder, "documents"), vocabulary())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how likely it is toxic; a fifth of the documents is never learned from."""
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0, F.lit(False))
+    return score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), held_out)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
