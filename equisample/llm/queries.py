@@ -7,14 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equisample.llm.chat import perspectives
 from equisample.llm.exact_dedup import exact_duplicates
 from equisample.llm.jaccard import similar_documents
 from equisample.llm.language_model import score_quality
+from equisample.llm.licenses import scan_licenses
 from equisample.llm.mixing import mix
 from equisample.llm.neighbours import nearest
 from equisample.llm.packing import pack
 from equisample.llm.tables import read
 from equisample.llm.toxicity import score_toxicity
+from equisample.llm.warc import captures, page_captures, read_records, write_archives
+from equisample.session import run_folder
 
 
 def vocabulary() -> str:
@@ -56,3 +60,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then assemble its capture from the archives again."""
+    archives = f"{run_folder(spark, 'archives')}/warc"
+    write_archives(read(spark, folder, "pages"), archives)
+    return page_captures(captures(read_records(spark, archives)))
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its participants sees it."""
+    return perspectives(read(spark, folder, "conversations"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in every document."""
+    return scan_licenses(read(spark, folder, "documents"))
