@@ -44,40 +44,63 @@ class Fragments:
     Sizes fall into classes whose bounds grow by 100 / percent, so a pair that is
     similar enough has its smaller set in the class of the larger one or the class
     below. For the largest sizes of a class, two linked sets differ in at most
-    ``differ`` shingles; with more fragments than that, one of them is equal. A few
-    spare fragments make up for those that are empty in both sets.
+    ``differ`` shingles; with more fragments than that, one of them is equal.
+
+    A fragment of very few shingles is weak: one common passage can fill it in many
+    unlike documents. There are as many spare fragments as a set of the class usually has weak
+    ones, so that an equal fragment remains when those are left out. A set
+    with more weak fragments than that keeps them all.
     """
 
     def __init__(self, percent: int):
         self.percent, self.tops, self.cuts = percent, [1], [None]
 
+    @staticmethod
+    def _spared(size: int, needed: int) -> tuple[int, int, int]:
+        """Number of fragments, of spare ones among them, and the most shingles of a weak one."""
+        for weak in (3, 2, 1, 0):
+            spare = 0
+            for _ in range(12):
+                mean = size / (needed + spare)
+                usual = (needed + spare) * sum(math.exp(-mean) * mean ** i / math.factorial(i) for i in range(weak + 1))
+                spare = math.ceil(usual + 2 * math.sqrt(usual) + needed / 10)
+                if spare > needed / 3 + 2:
+                    break
+            else:
+                return needed + spare, spare, weak
+        return needed, 0, 0
+
     def class_of(self, n: int) -> int:
         while self.tops[-1] < n:
             low = self.tops[-1] + 1
             top = max(low, (100 * low) // self.percent)
             differ = (2 * top * (100 - self.percent)) // (100 + self.percent)
-            empty = (differ + 1) * math.exp(-low / (differ + 1))
-            spare = math.ceil(1.2 * empty + 3 * math.sqrt(empty))
             self.tops.append(top)
-            self.cuts.append((differ + 1 + spare, spare) if differ else None)
+            self.cuts.append(self._spared(low, differ + 1) if differ else None)
         return int(np.searchsorted(self.tops, n))
 
-    def keys(self, s: np.ndarray) -> np.ndarray:
-        """One number for each fragment of a set, in its own class and the next one."""
+    def keys(self, s: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+        """For the class of a set and the next one: the class, how many fragments a linked set shares at least,
+        and one number for each fragment."""
         own, found = self.class_of(len(s)), []
         self.class_of(self.tops[own] + 1)
         for c in (own, own + 1):
             if self.cuts[c] is None:
                 continue
-            count, spare = self.cuts[c]
+            count, spare, weak = self.cuts[c]
             at = ((s >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
+            strong = np.diff(starts, append=len(s)) > weak
             at, content = at[starts], np.add.reduceat(mix(s * ODD), starts)
-            if count - len(at) > spare:
+            shared = spare + 1 - (count - int(strong.sum()))
+            if shared > 0:
+                at, content = at[strong], content[strong]
+            else:
+                shared = spare + 1
                 empty = np.setdiff1d(np.arange(count, dtype=np.uint64), at)
                 at, content = np.concatenate((at, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
-            found.append(mix(content + mix(at + np.uint64(c << 32)) * ODD))
-        return np.concatenate(found) if found else s[:0]
+            found.append((c, shared, mix(content + mix(at + np.uint64(c << 32)) * ODD)))
+        return found
 
 
 def _longs(values) -> pa.Array:
@@ -97,22 +120,24 @@ def shingle_facts(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _fragment_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """key, node: a row for each fragment of each set. A task sends a set once, however many copies it reads."""
+    """key, node, size_class, shared: a row for each fragment of each set; ``shared`` is how many fragments a linked
+    set has in common at least. A task sends a set once, however many copies it reads."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts, seen = Fragments(percent), set()
         for batch in batches:
             for part in slices(batch, "text"):
-                keys, nodes = [], []
+                found = []
                 for s in shingle_sets(part.column("text"), words):
                     if len(s) and (name := set_name(s)) not in seen:
                         seen.add(name)
-                        keys.append(cuts.keys(s))
-                        nodes.append(np.full(len(keys[-1]), name, dtype=np.int64))
-                if keys:
-                    yield pa.RecordBatch.from_arrays([_longs(np.concatenate(keys)), _longs(np.concatenate(nodes))],
-                                                     ["key", "node"])
+                        found += [(keys, name, c, shared) for c, shared, keys in cuts.keys(s)]
+                if found:
+                    keys, *rest = zip(*found)
+                    rest = (np.repeat(np.array(x, dtype=np.int64), [len(k) for k in keys]) for x in rest)
+                    yield pa.RecordBatch.from_arrays([_longs(np.concatenate(keys)), *map(_longs, rest)],
+                                                     ["key", "node", "size_class", "shared"])
 
-    return docs.select("text").mapInArrow(run, "key long, node long")
+    return docs.select("text").mapInArrow(run, "key long, node long, size_class long, shared long")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -200,9 +225,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     facts = cut(shingle_facts(docs, words))
     by_key = Window.partitionBy("key")
-    members = cut(_fragment_keys(docs, words, percent)
-                  .select("node", F.min("node").over(by_key).alias("hub"), F.max("node").over(by_key).alias("last"))
-                  .where("hub < last").select("hub", "node").distinct())
+    found = (_fragment_keys(docs, words, percent)
+             .withColumn("hub", F.min("node").over(by_key)).withColumn("last", F.max("node").over(by_key)).where("hub < last"))
+    # A set that has fewer fragments in common with all others than one link needs is linked with none.
+    members = cut(found.groupBy("node", "size_class").agg(F.count("*").alias("n"), F.max("shared").alias("shared"), F.collect_set("hub").alias("hubs"))
+                  .where("n >= shared").select(F.explode("hubs").alias("hub"), "node").distinct())
     readers = (facts.join(members.select("node").distinct(), "node", "left_semi")
                .groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct())
     sets = _sets(docs.join(readers, docs["doc_id"].eqNullSafe(readers["id"]), "left_semi"), words)
