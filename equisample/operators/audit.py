@@ -7,7 +7,7 @@ partial aggregation leaves one row per key and task to shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,27 @@ def assert_checks_ok(checks: DataFrame) -> None:
     bad = checks.where(~F.col("ok")).limit(5).collect()
     if bad:
         raise AssertionError(f"equally sampled table failed its checks, e.g. {[r.asDict() for r in bad]}")
+
+
+def repaired_windows(series: DataFrame) -> DataFrame:
+    """One row for each (id, windowStart) of an equally sampled table that holds some of them several times.
+
+    Rows with a number as value come first; then the one of the earliest call, which
+    the text ``info`` starts with, since a written window is not changed by later calls;
+    then the smallest windowSize, info and value. The whole row is kept as it is.
+    """
+    call = F.regexp_extract("info", "^[0-9]+", 0)
+    call = F.when(F.length(call).between(1, 18), call).cast("long")
+    order = F.struct((F.col("value").isNull() | F.isnan("value")).alias("unusable"), call.isNull().alias("uncalled"), call.alias("call"),
+                     "windowSize", "info", F.col("value").isNull().alias("missing"), "value")
+    return (series.groupBy("id", "windowStart").agg(F.min(order).alias("kept"))
+            .select("id", "kept.value", "windowStart", "kept.windowSize", "kept.info"))
+
+
+def sampling_breaks(series: DataFrame) -> DataFrame:
+    """Every window whose next one in its series (id and windowSize) does not start exactly windowSize ms later."""
+    starts = series.select("id", "windowSize", "windowStart", F.unix_micros("windowStart").alias("at")).distinct()
+    following = Window.partitionBy("id", "windowSize").orderBy("at")
+    return (starts.withColumn("next_start", F.lead("windowStart").over(following))
+            .where(F.unix_micros("next_start") - F.col("at") != F.col("windowSize") * 1000)
+            .select("id", "windowSize", "windowStart", "next_start"))

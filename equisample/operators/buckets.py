@@ -76,7 +76,8 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
     """
     w = width_col(width_ms)
     if tie_on_value:
-        order = F.struct(latest_key().alias("k"), (-F.col("v")).alias("nv"))
+        # A NaN counts as the largest value, so any number comes before it.
+        order = F.struct(latest_key().alias("k"), (~F.isnan("v")).alias("number"), (-F.col("v")).alias("nv"))
     else:
         order = latest_key()
     df = readings.withColumn("b", bucket_start(F.col("t"), w)).withColumn("_ord", order)
@@ -144,8 +145,8 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
 
     Adds ``window_start`` (epoch ms) and ``at_bucket`` (true for window ``b``).
     Each bucket's range is cut into pieces of ``chunk_windows`` windows, and the
-    pieces, about one per bucket, are hash-partitioned over all task slots
-    before expansion: a long gap is generated by many tasks, and output
+    pieces, about one per bucket, are hash-partitioned on the whole row
+    before expansion, so that series with the same window starts do not meet in one task: a long gap is generated by many tasks, and output
     generation keeps full parallelism even when the shuffled buckets are few.
     No array grows with the length of a gap.
     """
@@ -158,19 +159,20 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
         hi = F.least(F.coalesce(F.col("next_b") - w, e), e)
     step = w * F.lit(int(chunk_windows))
     df = linked.select("*", F.explode(F.when(hi >= lo, F.sequence(lo, hi, step))).alias("_piece"), hi.alias("_hi"))
-    df = spread(df, "b", "_piece")
+    df = spread(df, *linked.columns, "_piece")
     piece = F.sequence(F.col("_piece"), F.least(F.col("_piece") + step - w, F.col("_hi")), w)
     df = df.select("*", F.explode(piece).alias("window_start")).drop("_piece", "_hi")
     return df.withColumn("at_bucket", F.col("window_start") == F.col("b"))
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` over all task slots of the cluster.
+    """Hash-partition ``df`` on ``cols`` over the configured shuffle partitions, or all task slots if these are more.
 
     An explicit partition count keeps adaptive execution from coalescing a
     small input whose rows each generate much output.
     """
-    n = max(int(df.sparkSession.sparkContext.defaultParallelism), 1)
+    spark = df.sparkSession
+    n = max(int(spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     return df.repartition(n, *[F.col(c) for c in cols])
 
 

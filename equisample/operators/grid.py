@@ -53,18 +53,18 @@ def time_grid(readings: DataFrame, keys: Sequence[str], width_ms: int) -> DataFr
     return g.select(*keys, "window_start")
 
 
-def stepped_range(df: DataFrame, start_ms: str, end_ms: str, width: str, keys: Sequence[str]) -> DataFrame:
+def stepped_range(df: DataFrame, start: str, end: str, width: str, keys: Sequence[str]) -> DataFrame:
     """``start, start + w, ...`` strictly below ``end``; nothing for ``end <= start`` or ``w <= 0``.
 
-    The start need not be aligned. Rows with a null bound or width give nothing.
+    The start need not be aligned; all three columns are in one unit of time. Rows with a null bound or width give nothing.
     """
     w = F.col(width).cast("long")
-    ok = (w > 0) & F.col(end_ms).isNotNull() & F.col(start_ms).isNotNull() & (F.col(end_ms) > F.col(start_ms))
+    ok = (w > 0) & F.col(end).isNotNull() & F.col(start).isNotNull() & (F.col(end) > F.col(start))
     src = df.where(ok)
     # The last start below end: start + floor((end - 1 - start) / w) * w.
-    span = F.col(end_ms) - F.lit(1) - F.col(start_ms)
-    hi = F.col(start_ms) + (span - F.pmod(span, w))
-    return expand_range(src, F.col(start_ms), hi, F.col(width), spread_by=list(keys)).select(*keys, "window_start")
+    span = F.col(end) - F.lit(1) - F.col(start)
+    hi = F.col(start) + (span - F.pmod(span, w))
+    return expand_range(src, F.col(start), hi, F.col(width), spread_by=list(keys)).select(*keys, "window_start")
 
 
 def align_with_grid(readings: DataFrame, keys: Sequence[str], width_ms: int, grid_start: int,

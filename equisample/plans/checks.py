@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equisample.operators.audit import repeated_windows, sampled_checks
+from equisample.operators.audit import repaired_windows, repeated_windows, sampled_checks
+from equisample.operators.audit import sampling_breaks as breaks
 from equisample.operators.shape import label_midpoints
 from equisample.session import use_utc
 from equisample.sources.tables import read_table
@@ -29,3 +30,13 @@ def window_midpoints(spark: SparkSession, tables: str) -> DataFrame:
     """Each sampled window labelled by its midpoint, for plotting against raw readings."""
     s = label_midpoints(_series(spark, tables))
     return s.select("id", "windowStart", "windowSize", "midpoint", "value")
+
+
+def repair_window_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The table with one row for each sensor and window, as the repair after ``duplicate_windows``."""
+    return repaired_windows(_series(spark, tables))
+
+
+def sampling_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every place where a written series misses a window or leaves its step."""
+    return breaks(_series(spark, tables))

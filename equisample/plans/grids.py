@@ -26,9 +26,10 @@ def stepped_range(spark: SparkSession, tables: str) -> DataFrame:
     """Each request's window starts, from its start in steps of its width, end excluded."""
     use_utc(spark)
     req = read_table(spark, tables, "range_requests").select(
-        "request_id", F.unix_millis("startTime").alias("s"), F.unix_millis("endTime").alias("e"), "windowSize")
-    out = stepped(req, "s", "e", "windowSize", ["request_id"])
-    return out.select("request_id", millis_to_timestamp("window_start").alias("windowStart"))
+        "request_id", F.unix_micros("startTime").alias("s"), F.unix_micros("endTime").alias("e"),
+        (F.col("windowSize") * 1000).alias("w"))
+    out = stepped(req, "s", "e", "w", ["request_id"])
+    return out.select("request_id", F.timestamp_micros("window_start").alias("windowStart"))
 
 
 def grid_align(spark: SparkSession, tables: str, grid_start_ms: int = RANGE_START_MS,

@@ -118,3 +118,19 @@ def overlay_raw_resampled(spark: SparkSession, tables: str) -> DataFrame:
     o = overlay(r, "id", SECOND_MS)
     return o.select("seq", "id", "eventTime", F.col("v").alias("data"),
                     millis_to_timestamp("window_start").alias("windowStart"), "value")
+
+
+def correlate_with_sensor(spark: SparkSession, tables: str,
+                          sensor: str = "central-grid/intertie-01/frequency_hz") -> DataFrame:
+    """Pearson's correlation of every sensor with ``sensor`` on the one-second windows that both have."""
+    readings = sensor_readings(spark, tables)
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        return resample(rows, SECOND_MS).where(~F.isnan("value"))
+
+    chosen = sampled(readings.where(F.col("id") == sensor)).select("windowStart", F.col("value").alias("chosen"))
+    both = sampled(readings.where(F.col("id") != sensor)).join(chosen, "windowStart")
+    varied = (F.min("value") < F.max("value")) & (F.min("chosen") < F.max("chosen"))
+    return both.groupBy("id").agg(F.count("*").alias("windows"),
+                                  F.when(varied, F.try_divide(
+                                      F.covar_pop("value", "chosen"), F.stddev_pop("value") * F.stddev_pop("chosen"))).alias("correlation"))

@@ -8,6 +8,8 @@ stopped without losing or repeating a row.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,15 +55,21 @@ def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str
 
     The job keeps no state beyond its progress: copies of a write arrive in
     the same commit, so they are collapsed within each micro-batch. Each batch
-    is written to its own folder, overwritten if the batch is replayed after a
-    failure, which makes the sink exactly-once.
+    of a checkpoint has its own folder, overwritten if the batch is replayed after
+    a failure; a run on another checkpoint adds to the table and replaces nothing.
+    A Delta table gets the same guarantee from its transaction identifiers.
     """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
     raw = read_stream(spark, source, schema, fmt, max_files_per_trigger)
     usable = raw.where(F.col("data").isNotNull() & F.col("eventTime").isNotNull()).select(
         "id", F.col("data").cast("double").alias("data"), "eventTime", "seq", "version")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.distinct().write.mode("overwrite").format(fmt).save(f"{sink}/batch={batch_id}")
+        rows = batch.distinct().write.format(fmt)
+        if fmt == "delta":
+            rows.option("txnAppId", run).option("txnVersion", batch_id).mode("append").save(sink)
+        else:
+            rows.mode("overwrite").save(f"{sink}/run={run}/batch={batch_id}")
 
     w = usable.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
