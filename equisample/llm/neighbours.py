@@ -35,8 +35,8 @@ def usable(vector: Column) -> Column:
 def neighbour_graph(x: np.ndarray, degree: int = DEGREE) -> np.ndarray:
     """For each vector, the ``degree`` others with the largest inner product."""
     found = []
-    for a in range(0, len(x), 1024):
-        near = x[a:a + 1024] @ x.T
+    for a in range(0, len(x), 256):
+        near = x[a:a + 256] @ x.T
         near[np.arange(len(near)), np.arange(a, a + len(near))] = -np.inf
         found.append(np.argpartition(-near, degree, axis=1)[:, :degree])
     return np.concatenate(found)
@@ -110,8 +110,9 @@ def learn(vectors: DataFrame, count: int) -> tuple[Router | None, int]:
         parts *= 2
     if parts == 1:
         return None, 1
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toPandas()
-    x = np.stack(sample["v"].to_numpy())
+    sample = (vectors.select("id", F.col("v").cast("array<float>").alias("v")).orderBy(F.xxhash64("id"), "id")
+              .limit(SAMPLE).select("v").toArrow()["v"].combine_chunks())
+    x = sample.flatten().to_numpy().reshape(len(sample), -1)
     graph = neighbour_graph(x)
     label, test = balanced_parts(graph, parts), np.arange(len(x)) % 4 == 0
     router = Router(x[~test], graph[~test], label, label[~test], parts)
