@@ -18,8 +18,8 @@ from equisample.llm.tables import cut
 
 #: Vectors that the partitions are learned from, and the neighbours of each that the graph holds.
 SAMPLE, DEGREE = 8192, 16
-#: Vectors that one partition should hold, and the most partitions that the sample can support.
-ROOM, MOST_PARTS = 1000, 128
+#: Vectors that one partition should hold (each one visited returns k of them), and the most that the sample can support.
+ROOM, MOST_PARTS = 4096, 128
 #: Share of a sample query's neighbours that must lie in the partitions it visits.
 COVERED = 0.95
 #: Vectors and queries that one task compares at a time.

@@ -56,18 +56,18 @@ def test_alignment_keeps_one_order():
 
 def test_neighbours_reach_the_recall(spark):
     rng = np.random.default_rng(1)
-    x = rng.standard_normal((4000, 16)) + 2 * rng.standard_normal((20, 16))[rng.integers(0, 20, 4000)]
+    x = rng.standard_normal((9000, 16)) + 2 * rng.standard_normal((20, 16))[rng.integers(0, 20, 9000)]
     x[100:150] = x[100]
-    odd = [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] + [1.0] * 15), (9060, [None] + [1.0] * 15), (9080, [1.0])]
+    odd = [(19000, None), (19020, [0.0] * 16), (19040, [float("nan")] + [1.0] * 15), (19060, [None] + [1.0] * 15), (19080, [1.0])]
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + odd, "vec_id long, embedding array<double>")
     got = nearest(vectors, F.col("vec_id") % 20 == 0).toPandas()
-    assert (got.groupby("query_id").size() == 20).all() and set(got["query_id"]) == set(range(0, 4000, 20))
+    assert (got.groupby("query_id").size() == 20).all() and set(got["query_id"]) == set(range(0, 9000, 20))
     hits = 0
     for q, found in got.groupby("query_id"):
         score = (x * x[q]).sum(axis=1)
         assert np.allclose(found["score"], score[found["vec_id"]]) and found["rank"].tolist() == list(range(1, 21))
         score[q] = -np.inf
-        hits += len(set(np.lexsort((np.arange(4000), -score))[:20]) & set(found["vec_id"]))
+        hits += len(set(np.lexsort((np.arange(9000), -score))[:20]) & set(found["vec_id"]))
     assert hits / len(got) >= 0.9
 
 
