@@ -1,7 +1,8 @@
 """Named batch resampling jobs over a folder of tables.
 
-Each job takes a session and the folder holding the tables and returns a lazy
-DataFrame; nothing is collected.
+Each job takes a session and the folder holding the tables and returns a
+DataFrame. No rows are collected, but bucket statistics are computed and
+checkpointed while the job is being built.
 """
 
 from __future__ import annotations
