@@ -31,13 +31,19 @@ def prior_max_time(readings: DataFrame, version: str = "version", block: int = V
     # size is the number of versions divided by the block size.
     across = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_blk", F.max("_bmax").over(across).alias("_blk_prior"))
-    return (per_v.join(F.broadcast(blocks), "_blk", "left")
+    return (per_v.join(blocks, "_blk", "left")
             .select(version, F.greatest(F.col("_in_prior"), F.col("_blk_prior")).alias("prior_max_t")))
 
 
-def flag_late(readings: DataFrame, lateness_ms: int = 60_000, version: str = "version") -> DataFrame:
-    """Adds ``watermark`` (prior maximum minus lateness, null for the first version) and ``late``."""
+def flag_late(readings: DataFrame, lateness_ms: int = 60_000, version: str = "version",
+              earlier: int | None = None) -> DataFrame:
+    """Adds ``watermark`` (prior maximum minus lateness, null for the first version) and ``late``.
+
+    ``earlier`` is the largest reading time of versions that came before ``readings``.
+    """
     pm = prior_max_time(readings, version)
+    if earlier is not None:
+        pm = pm.withColumn("prior_max_t", F.greatest("prior_max_t", F.lit(int(earlier)).cast("long")))
     r = readings.join(pm, version, "left")
     wm = F.col("prior_max_t") - F.lit(int(lateness_ms))
     return (r.withColumn("watermark", wm)

@@ -11,8 +11,8 @@ order alone:
   ``floor((max t - lateness) / w) * w``, idle sensors included;
 * each emitted value follows the batch rule over the non-late readings.
 
-These jobs compute that result with batch operators over the whole table. The
-stream itself is ``equisample.streaming.jobs.run_processor``.
+``breakpoint_processor`` runs the stream; the other jobs, and ``processor_windows``
+as a check on the stream, derive their part of that result with batch operators.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from equisample.functions.time import millis_to_timestamp
 from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets, window_mean
 from equisample.operators.lateness import final_frontier, flag_late
-from equisample.session import reliable_checkpoint
 from equisample.plans.resampling import SECOND_MS, sensor_readings
+from equisample.session import reliable_checkpoint, run_folder, use_utc
+from equisample.sources.tables import read_path, stream_source, table_schema
+from equisample.streaming.commits import start_commit_processor
 
 LATENESS_MS = 60_000
 
@@ -66,9 +68,23 @@ def late_readings(spark: SparkSession, tables: str) -> DataFrame:
                                          (F.col("prior_max_t") - F.col("t")).alias("behind_ms"))
 
 
+def run_processor(spark: SparkSession, tables: str, job: str, **options) -> DataFrame:
+    """The output table after the processor has read all of ``readings`` as a stream."""
+    use_utc(spark)
+    folder = run_folder(spark, job)
+    start_commit_processor(spark, stream_source(spark, tables, "readings"), table_schema(spark, tables, "readings"),
+                           f"{folder}/table", f"{folder}/checkpoint", **options).awaitTermination()
+    return read_path(spark, f"{folder}/table").select("id", "value", "windowStart", "windowSize", "info")
+
+
 def breakpoint_processor(spark: SparkSession, tables: str) -> DataFrame:
-    """What the streaming processor has appended once it has consumed the whole table."""
-    return processor_windows(sensor_readings(spark, tables, keep=("eventTime", "version")))
+    """Closed one-second windows of every sensor, appended by the streaming processor."""
+    return run_processor(spark, tables, "breakpoint_processor")
+
+
+def stream_resample_eager(spark: SparkSession, tables: str) -> DataFrame:
+    """As the processor, with the window that holds the watermark written while it is still open."""
+    return run_processor(spark, tables, "stream_resample_eager", eager=True)
 
 
 def finish_bounded_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from equisample.operators.readings import bind_readings
 from equisample.session import ship_package
-from equisample.sources.tables import read_stream
+from equisample.sources.tables import publish, read_stream
 from equisample.streaming.processor import resample_stream
 
 
@@ -55,8 +55,8 @@ def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str
 
     The job keeps no state beyond its progress: copies of a write arrive in
     the same commit, so they are collapsed within each micro-batch. Each batch
-    of a checkpoint has its own folder, overwritten if the batch is replayed after
-    a failure; a run on another checkpoint adds to the table and replaces nothing.
+    of a checkpoint has its own folder, published once even if the batch is replayed
+    after a failure; a run on another checkpoint adds to the table and replaces nothing.
     A Delta table gets the same guarantee from its transaction identifiers.
     """
     run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
@@ -65,11 +65,12 @@ def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str
         "id", F.col("data").cast("double").alias("data"), "eventTime", "seq", "version")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().write.format(fmt)
+        rows = batch.distinct()
         if fmt == "delta":
-            rows.option("txnAppId", run).option("txnVersion", batch_id).mode("append").save(sink)
+            (rows.write.format(fmt).option("txnAppId", run).option("txnVersion", batch_id)
+             .mode("append").save(sink))
         else:
-            rows.mode("overwrite").save(f"{sink}/run={run}/batch={batch_id}")
+            publish(rows, f"{sink}/run={run}/batch={batch_id}", fmt)
 
     w = usable.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()

@@ -33,7 +33,7 @@ def test_declared_schema_reads_the_stored_instant(spark, scratch):
 
 def test_single_file_table_streams_through_a_glob(spark, scratch):
     write_ticks(scratch)
-    src = stream_source(scratch, "ticks")
+    src = stream_source(spark, scratch, "ticks")
     assert src.endswith("ticks.parque[t]")
     schema = table_schema(spark, scratch, "ticks")
     assert utc_schema(schema)["timestamp"].dataType.typeName() == "timestamp"
