@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisample.functions.time import bucket_start
+from equisample.operators.readings import bucket_column
 from equisample.session import reliable_checkpoint
 
 # Buckets per chunk when linking buckets across a key's time line.
@@ -80,7 +81,9 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
         order = F.struct(latest_key().alias("k"), (~F.isnan("v")).alias("number"), (-F.col("v")).alias("nv"))
     else:
         order = latest_key()
-    df = readings.withColumn("b", bucket_start(F.col("t"), w)).withColumn("_ord", order)
+    known = isinstance(width_ms, int) and bucket_column(width_ms) in readings.columns
+    b = F.col(bucket_column(width_ms)) if known else bucket_start(F.col("t"), w)
+    df = readings.withColumn("b", b).withColumn("_ord", order)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"),
             F.max_by("v", "_ord").alias("last_v"), F.max("t").alias("last_t")]
     aggs += [F.max_by(c, "_ord").alias(f"last_{c}") for c in carry if c not in ("t", "v")]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisample.functions.time import as_instant, epoch_millis
+from equisample.functions.time import as_instant, bucket_start, epoch_millis
 
 
 def _dtype(df: DataFrame, name: str):
@@ -33,9 +33,14 @@ def instants(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return df.select(*out)
 
 
+def bucket_column(width_ms: int) -> str:
+    """Name of the column that holds a reading's bucket start of one width."""
+    return f"_bucket_{int(width_ms)}"
+
+
 def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "eventTime",
                   value: str = "data", seq: str | None = "seq", keep: Sequence[str] = (),
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, bucket_ms: int | None = None) -> DataFrame:
     """Usable readings of a raw table.
 
     Drops rows whose value, time or key is null, keeps one row per ``seq`` when
@@ -43,20 +48,28 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
     (NaN is kept) and adds ``t``, the event time in epoch milliseconds.
 
     De-duplication shuffles on ``seq``, which spreads evenly whatever the key
-    distribution, so a hot sensor does not land in one task.
+    distribution, so a hot sensor does not land in one task. With ``bucket_ms`` it
+    shuffles on the keys and the bucket of that width instead, which copies share,
+    and adds the bucket's start as a column that ``bucket_stats`` uses: aggregating
+    to such buckets then needs no second shuffle.
     """
     cond = F.col(value).isNotNull() & F.col(time).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     cols = list(dict.fromkeys([*keys, time, value, *([seq] if seq else []), *keep]))
     df = raw.where(cond).select(*cols)
+    bucket = []
+    if bucket_ms is not None:
+        bucket = [bucket_column(bucket_ms)]
+        df = df.withColumn(bucket[0], bucket_start(epoch_millis(F.col(time), _dtype(raw, time)),
+                                                   F.lit(int(bucket_ms)).cast("long")))
     if dedupe and seq:
         # Rows that share a seq are whole-row copies, so a distinct over the
         # kept columns is the de-duplication; unlike dropDuplicates it groups
-        # on keys only and runs as a hash aggregate. Hash-partitioning on seq
-        # satisfies the distinct's distribution, so the aggregate runs after
-        # the one shuffle, in parallel, instead of in the scan tasks.
-        df = df.repartition(F.col(seq)).distinct()
+        # on keys only and runs as a hash aggregate. Hash-partitioning on some of
+        # its columns satisfies the distinct's distribution, so the aggregate runs
+        # after the one shuffle, in parallel, instead of in the scan tasks.
+        df = df.repartition(*([*keys, *bucket] if bucket else [seq])).distinct()
     tdt = _dtype(raw, time)
     out: list[Column] = [F.col(k) for k in keys]
     out.append(epoch_millis(F.col(time), tdt).alias("t"))
@@ -66,4 +79,4 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
         if c not in keys and c not in ("t", "v", "seq"):
             dt = _dtype(raw, c)
             out.append(as_instant(F.col(c), dt).alias(c) if dt.typeName() == "timestamp_ntz" else F.col(c))
-    return df.select(*out)
+    return df.select(*out, *bucket)

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equisample.functions.time import millis_to_timestamp
-from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets, window_mean
+from equisample.operators.asof import latest_before
+from equisample.operators.buckets import CHUNK_WINDOWS, bucket_stats, expand_windows, link_buckets, window_mean
 from equisample.operators.lateness import final_frontier, flag_late
 from equisample.plans.resampling import SECOND_MS, sensor_readings
 from equisample.session import reliable_checkpoint, run_folder, use_utc
@@ -87,6 +88,54 @@ def stream_resample_eager(spark: SparkSession, tables: str) -> DataFrame:
     return run_processor(spark, tables, "stream_resample_eager", eager=True)
 
 
+def stream_state_profile(spark: SparkSession, tables: str, version: int = 54_000) -> DataFrame:
+    """What the processor holds per sensor once it has read all commits up to ``version``: open readings and carry."""
+    r = sensor_readings(spark, tables, keep=("eventTime", "version")).where(F.col("version") <= version)
+    ok = flag_late(r, LATENESS_MS).where(~F.col("late"))
+    stats = reliable_checkpoint(bucket_stats(ok, ["id"], SECOND_MS, carry=["eventTime", "seq"]))
+    f = final_frontier(stats.select(F.col("last_t").alias("t")), LATENESS_MS, SECOND_MS)
+    b = stats.withColumn("f", f).withColumn("closed_b", F.when(F.col("b") < F.col("f"), F.col("b")))
+    is_open = F.col("closed_b").isNull()
+    carry = F.max_by(F.struct("last_eventTime", "last_v", "last_seq"), "closed_b")
+    return (b.groupBy("id").agg(F.coalesce(F.sum(F.when(is_open, F.col("n"))), F.lit(0)).alias("pending_readings"),
+                                F.count_if(is_open).alias("pending_buckets"), carry.alias("c"),
+                                F.greatest(F.max("f"), F.min("b")).alias("next_b"))
+            .select("id", "pending_readings", "pending_buckets", F.col("c.last_eventTime").alias("carry_time"),
+                    F.col("c.last_v").alias("carry_value"), F.col("c.last_seq").alias("carry_seq"),
+                    millis_to_timestamp("next_b").alias("next_window")))
+
+
+def restate_late_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Windows in which a late reading counts, with the processor's value and the value over all readings.
+
+    Only buckets touched by a late reading are expanded, and the old values are
+    looked up as of each window, so the processor's whole output is not rebuilt.
+    """
+    r = reliable_checkpoint(flag_late(sensor_readings(spark, tables, keep=("version",)), LATENESS_MS)
+                            .select("id", "t", "v", "seq", "late"))
+    on_time = r.where(~F.col("late"))
+    f = final_frontier(on_time, LATENESS_MS, SECOND_MS)
+    series = r.groupBy("id").agg(F.every("late").alias("only_late"), F.max("t").alias("end_t"))
+    late_buckets = r.where("late").select("id", (F.col("t") - F.pmod("t", F.lit(SECOND_MS))).alias("b")).distinct()
+    linked = link_buckets(bucket_stats(r, ["id"], SECOND_MS, carry=["late"]), ["id"], SECOND_MS,
+                          fields=("last_v", "last_late"))
+    touched = (linked.join(late_buckets.withColumn("has_late", F.lit(True)), ["id", "b"], "left")
+               .where(F.coalesce("has_late", F.lit(False)) | F.coalesce("prev_last_late", F.lit(False)))
+               .join(series, "id").withColumn("last_window", f - F.lit(SECOND_MS)))
+    end = F.when(F.col("only_late"), F.least("last_window", F.col("end_t") - F.pmod("end_t", F.lit(SECOND_MS)))) \
+        .otherwise(F.col("last_window"))
+    new = (expand_windows(touched, SECOND_MS, end=end).where(F.col("at_bucket") | F.col("last_late"))
+           .select("id", F.col("window_start").alias("b"),
+                   F.when(F.col("at_bucket"), window_mean()).otherwise(F.col("last_v")).alias("new_value")))
+    written = link_buckets(bucket_stats(on_time, ["id"], SECOND_MS), ["id"], SECOND_MS).select(
+        "id", "b", F.col("b").alias("old_b"), window_mean().alias("mean"), "last_v")
+    both = latest_before(written, new, ["id"], "b", ["old_b", "mean", "last_v"],
+                         F.lit(SECOND_MS * CHUNK_WINDOWS), strict=False)
+    return both.select("id", millis_to_timestamp("b").alias("windowStart"),
+                       F.when(F.col("old_b") == F.col("b"), F.col("mean")).otherwise(F.col("last_v")).alias("old_value"),
+                       "new_value")
+
+
 def finish_bounded_table(spark: SparkSession, tables: str) -> DataFrame:
     """After the stream stops, each sensor's windows from the frontier up to its last reading."""
     return unfinished_windows(sensor_readings(spark, tables, keep=("eventTime", "version")))

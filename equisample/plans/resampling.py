@@ -36,7 +36,7 @@ RANGE_END_MS = utc_ms(2026, 2, 2, 9)
 
 
 def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = (),
-                    before_ms: int | None = None) -> DataFrame:
+                    before_ms: int | None = None, bucket_ms: int | None = None) -> DataFrame:
     """Usable readings of the ``readings`` table, one per write.
 
     With ``before_ms``, only readings with ``t < before_ms``; the condition is
@@ -47,12 +47,12 @@ def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()
     if before_ms is not None:
         # t < T exactly when the event time lies before the instant T ms.
         raw = raw.where(F.col("eventTime") < F.timestamp_millis(F.lit(int(before_ms))))
-    return bind_readings(raw, keep=keep)
+    return bind_readings(raw, keep=keep, bucket_ms=bucket_ms)
 
 
 def resample_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Every sensor's breakpoints as one-second means, from its first to its last reading."""
-    return resample(sensor_readings(spark, tables), SECOND_MS)
+    return resample(sensor_readings(spark, tables, bucket_ms=SECOND_MS), SECOND_MS)
 
 
 def resample_hourly(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,7 +68,7 @@ def resample_range(spark: SparkSession, tables: str, start_ms: int = RANGE_START
     be a carry, so they are filtered at the scan; readings before the range
     are all kept for the carry.
     """
-    readings = sensor_readings(spark, tables, before_ms=end_ms + SECOND_MS)
+    readings = sensor_readings(spark, tables, before_ms=end_ms + SECOND_MS, bucket_ms=SECOND_MS)
     return resample(readings, SECOND_MS, start=start_ms, end=end_ms)
 
 

@@ -80,19 +80,23 @@ def ship_package(spark: SparkSession) -> None:
     package is not installed on the cluster, a zip of it is written once per
     session under the checkpoint root and added with ``addPyFile``.
     """
-    import importlib.util
-    import os
-    import shutil
+    import io
+    import zipfile
+    from pathlib import Path
 
     sc = spark.sparkContext
     if getattr(sc, "_equisample_shipped", False):
         return
-    pkg = os.path.dirname(importlib.util.find_spec("equisample").origin)
-    folder = run_folder(spark, "package")
-    if "://" in folder and not folder.startswith("file:"):
-        return
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(f"{local}/equisample", "zip", os.path.dirname(pkg), "equisample")
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as z:
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                z.write(f, f.relative_to(package.parent))
+    archive = f"{run_folder(spark, 'package')}/equisample.zip"
+    path = spark._jvm.org.apache.hadoop.fs.Path(archive)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    out.write(bytearray(content.getvalue()))
+    out.close()
     sc.addPyFile(archive)
     sc._equisample_shipped = True

@@ -66,7 +66,7 @@ def open_buckets(state: DataFrame, written: int | None) -> DataFrame:
 def next_state(batch: DataFrame, state: DataFrame | None, written: int | None, largest: int | None,
                width_ms: int, lateness_ms: int) -> DataFrame:
     """Open buckets after the raw readings of ``batch``; ``fresh`` marks buckets with a reading of this batch."""
-    readings = flag_late(bind_readings(batch, keep=("version",)), lateness_ms, earlier=largest).where(~F.col("late"))
+    readings = flag_late(bind_readings(batch, keep=("version",), bucket_ms=width_ms), lateness_ms, earlier=largest).where(~F.col("late"))
     new = bucket_stats(readings, ["id"], width_ms, carry=["seq"]).select(*STATE, F.lit(True).alias("fresh"))
     if state is None:
         return new
