@@ -135,6 +135,25 @@ def link_buckets(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Co
     return j.select(*out)
 
 
+def latest_so_far(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Column,
+                  chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
+    """Buckets whose ``last_v`` is the latest reading of the bucket and all earlier ones of its key.
+
+    Needed where a bucket can hold readings from before its own window. A running
+    maximum over (``last_t``, ``last_seq``) inside each time chunk, with one summary row per chunk.
+    """
+    keys = list(keys)
+    chunk = F.floor(F.col("b") / (width_col(width_ms) * F.lit(int(chunk_windows)))).cast("long")
+    latest = F.struct("last_t", (-F.col("last_seq")).alias("s"), "last_v")
+    base = stats.withColumn("_chunk", chunk).withColumn("_latest", latest)
+    inner = Window.partitionBy(*keys, "_chunk").orderBy("b")
+    outer = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (base.groupBy(*keys, "_chunk").agg(F.max("_latest").alias("_m"))
+              .select(*keys, "_chunk", F.max("_m").over(outer).alias("_before")))
+    running = base.withColumn("_latest", F.max("_latest").over(inner)).join(before, [*keys, "_chunk"])
+    return running.withColumn("last_v", F.greatest("_latest", "_before")["last_v"]).select(*stats.columns)
+
+
 def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int | Column | None = None,
                    end: int | Column | None = None, chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
     """Expand linked buckets into the windows each one determines.

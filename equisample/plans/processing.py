@@ -88,6 +88,11 @@ def stream_resample_eager(spark: SparkSession, tables: str) -> DataFrame:
     return run_processor(spark, tables, "stream_resample_eager", eager=True)
 
 
+def stream_late_carry(spark: SparkSession, tables: str) -> DataFrame:
+    """As the processor, but a late reading can still become the carry of windows that are not written yet."""
+    return run_processor(spark, tables, "stream_late_carry", late_carry=True)
+
+
 def stream_state_profile(spark: SparkSession, tables: str, version: int = 54_000) -> DataFrame:
     """What the processor holds per sensor once it has read all commits up to ``version``: open readings and carry."""
     r = sensor_readings(spark, tables, keep=("eventTime", "version")).where(F.col("version") <= version)

@@ -18,6 +18,11 @@ published and adds only what is missing. Open buckets must all fit the lateness,
 so the state grows with the sensors and the lateness, not with the history.
 
 A commit whose rows arrive in two micro-batches counts as two commits.
+
+With ``late_carry`` a late reading is not dropped. The windows that are already
+written stay as they are, and from the first open window on it counts as carry if it
+is the latest reading so far. It is kept as a bucket without readings of its own,
+placed just before that window.
 """
 
 from __future__ import annotations
@@ -30,9 +35,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from equisample.functions.time import millis_to_timestamp
-from equisample.operators.buckets import bucket_stats, expand_windows, latest_key, link_buckets, window_mean
+from equisample.operators.buckets import (
+    bucket_stats, expand_windows, latest_key, latest_so_far, link_buckets, window_mean,
+)
 from equisample.operators.lateness import flag_late
-from equisample.operators.readings import bind_readings
+from equisample.operators.readings import bind_readings, bucket_column
 from equisample.sources.tables import path_exists, publish, read_stream
 
 STATE = ["id", "b", "n", "total", "last_v", "last_t", "last_seq"]
@@ -58,52 +65,75 @@ def open_buckets(state: DataFrame, written: int | None) -> DataFrame:
         return state
     row = F.struct(*[F.col(c) for c in STATE if c != "id"])
     # A late start of a sensor's clock can leave several closed buckets; the latest reading decides.
-    carry = (state.where(F.col("b") < written).groupBy("id").agg(F.max_by(row, "b").alias("r"))
+    carry = (state.where(F.col("b") < written).groupBy("id")
+             .agg(F.max_by(row, latest_key("last_t", "last_seq")).alias("r"))
              .select("id", "r.*"))
     return state.where(F.col("b") >= written).unionByName(carry)
 
 
+def late_as_carry(readings: DataFrame, width_ms: int) -> DataFrame:
+    """Buckets of flagged readings; those whose window is written lie, as mere carry, just before the first open one."""
+    bucket = F.col(bucket_column(width_ms))
+    first_open = F.col("watermark") - F.pmod("watermark", F.lit(width_ms))
+    late = F.coalesce(bucket < first_open, F.lit(False))
+    placed = readings.withColumn("late", late).withColumn(
+        bucket_column(width_ms), F.when(F.col("late"), first_open - width_ms).otherwise(bucket))
+    stats = bucket_stats(placed, ["id", "late"], width_ms, carry=["seq"])
+    return (stats.withColumn("n", F.when(F.col("late"), 0).otherwise(F.col("n")))
+            .withColumn("total", F.when(F.col("late"), 0.0).otherwise(F.col("total"))))
+
+
 def next_state(batch: DataFrame, state: DataFrame | None, written: int | None, largest: int | None,
-               width_ms: int, lateness_ms: int) -> DataFrame:
+               width_ms: int, lateness_ms: int, late_carry: bool = False) -> DataFrame:
     """Open buckets after the raw readings of ``batch``; ``fresh`` marks buckets with a reading of this batch."""
-    readings = flag_late(bind_readings(batch, keep=("version",), bucket_ms=width_ms), lateness_ms, earlier=largest).where(~F.col("late"))
-    new = bucket_stats(readings, ["id"], width_ms, carry=["seq"]).select(*STATE, F.lit(True).alias("fresh"))
-    if state is None:
-        return new
-    both = new.unionByName(open_buckets(state, written).withColumn("fresh", F.lit(False)))
+    readings = flag_late(bind_readings(batch, keep=("version",), bucket_ms=width_ms), lateness_ms, earlier=largest)
+    new = (late_as_carry(readings, width_ms) if late_carry
+           else bucket_stats(readings.where(~F.col("late")), ["id"], width_ms, carry=["seq"]))
+    both = new.select(*STATE, F.lit(True).alias("fresh"))
+    if state is not None:
+        both = both.unionByName(open_buckets(state, written).withColumn("fresh", F.lit(False)))
+    elif not late_carry:
+        return both
     both = both.withColumn("_ord", latest_key("last_t", "last_seq"))
     return both.groupBy("id", "b").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.max_by("last_v", "_ord").alias("last_v"),
         F.max("last_t").alias("last_t"), F.max_by("last_seq", "_ord").alias("last_seq"), F.max("fresh").alias("fresh"))
 
 
-def closed_windows(state: DataFrame, start: int | None, end: int | None, width_ms: int, call: int) -> DataFrame:
+def closed_windows(state: DataFrame, start: int | None, end: int | None, width_ms: int, call: int,
+                   late_carry: bool = False) -> DataFrame:
     """Windows from ``start`` up to but not including ``end``, with the call, path and range that wrote them."""
     if end is None:
         state, end = state.limit(0), 0
-    linked = link_buckets(state, ["id"], width_ms, materialize=False)
+    if late_carry:
+        state = latest_so_far(state, ["id"], width_ms)
+    linked = link_buckets(state, ["id"], width_ms, materialize=late_carry)
     series = state.groupBy("id").agg(F.min("b").alias("first_b"), F.max("fresh").alias("has_data"))
     win = expand_windows(linked.join(series, "id"), width_ms, start=start, end=end - width_ms)
-    value = F.when(F.col("at_bucket"), window_mean()).otherwise(F.col("last_v"))
+    value = (F.when(~F.col("at_bucket"), F.col("last_v")).when(F.col("n") > 0, window_mean())
+             .otherwise(F.col("prev_last_v")))
     first = F.col("first_b") if start is None else F.greatest(F.col("first_b"), F.lit(start))
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSS"
     info = F.format_string("%d %s path: %s -> %s", F.lit(call), F.when(F.col("has_data"), "data").otherwise("idle"),
                            F.date_format(F.timestamp_millis(first), iso),
                            F.date_format(F.timestamp_millis(F.lit(end - 1)), iso))
-    return win.select("id", value.alias("value"), millis_to_timestamp("window_start").alias("windowStart"),
-                      F.lit(width_ms).cast("long").alias("windowSize"), info.alias("info"))
+    out = win.select("id", value.alias("value"), millis_to_timestamp("window_start").alias("windowStart"),
+                     F.lit(width_ms).cast("long").alias("windowSize"), info.alias("info"))
+    # A late reading's own place is no window of a sensor that had nothing before it.
+    return out.where(F.col("value").isNotNull()) if late_carry else out
 
 
 def start_commit_processor(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                            width_ms: int = 1000, lateness_ms: int = 60_000, eager: bool = False,
-                           fmt: str = "parquet", trigger: str | None = None,
+                           late_carry: bool = False, fmt: str = "parquet", trigger: str | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the processor: raw readings with ``version`` in ``source`` to sampled windows in ``sink``.
 
     Without ``trigger`` the query reads what is there and ends. Started again on
     the same checkpoint it goes on where it stopped. State lies under ``checkpoint``.
     With ``eager`` the window that holds the watermark is written at the end of each
-    micro-batch; readings that reach it later only count as carry.
+    micro-batch; readings that reach it later only count as carry. ``late_carry`` keeps
+    late readings as carry of the windows to come.
     """
     run = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
@@ -116,10 +146,10 @@ def start_commit_processor(spark: SparkSession, source: str, schema: StructType,
         largest = largest_time(before) if n else None
         written = frontier(largest, width_ms, lateness_ms, eager)
         if not path_exists(session, state_path(n)):
-            publish(next_state(batch, before, written, largest, width_ms, lateness_ms), state_path(n))
+            publish(next_state(batch, before, written, largest, width_ms, lateness_ms, late_carry), state_path(n))
         state = session.read.parquet(state_path(n))
         end = frontier(largest_time(state), width_ms, lateness_ms, eager)
-        publish(closed_windows(state, written, end, width_ms, n), f"{sink}/run={run}/batch={n}")
+        publish(closed_windows(state, written, end, width_ms, n, late_carry), f"{sink}/run={run}/batch={n}")
 
     raw = read_stream(spark, source, schema, fmt, max_files_per_trigger)
     w = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -37,6 +37,27 @@ def replay(df: pd.DataFrame, width: int = 1000, lateness: int = 60_000) -> pd.Da
     return out
 
 
+def replay_with_late_carry(df: pd.DataFrame, width: int = 1000, lateness: int = 60_000) -> pd.DataFrame:
+    """Each window from the readings that have arrived when the largest time first closes it."""
+    df = df[df["data"].notna() | df["nan"]].drop_duplicates("seq")
+    df = df.assign(t=df["eventTime"].astype("datetime64[ms]").astype("int64"))
+    first = df[df["version"] == df["version"].min()]["t"]
+    # The first commit closes all windows before this one, and has no readings for them.
+    largest, arrived, rows, done = None, [], [], min(first.min(), first.max() - lateness) // width * width
+    for _, commit in df.groupby("version"):
+        arrived += [(r.id, r.t, -r.seq, math.nan if r.nan else r.data) for r in commit.itertuples()]
+        largest = int(commit["t"].max()) if largest is None else max(largest, int(commit["t"].max()))
+        while done + width + lateness <= largest:
+            for sensor in {a[0] for a in arrived if a[1] < done + width}:
+                own = sorted(a[1:] for a in arrived if a[0] == sensor and a[1] < done + width)
+                members = [v for t, _, v in own if t >= done] + [v for t, _, v in own if t < done][-1:]
+                rows.append((sensor, done, sum(members) / len(members)))
+            done += width
+    out = pd.DataFrame(rows, columns=["id", "windowStart", "value"])
+    out["windowStart"] = pd.to_datetime(out["windowStart"], unit="ms")
+    return out
+
+
 def write(spark, df: pd.DataFrame, folder: str) -> None:
     """One more file of made-up commits in the source folder."""
     rows = [(r.id, math.nan if r.nan else (None if pd.isna(r.data) else float(r.data)),
@@ -66,6 +87,19 @@ def test_split_and_restart_change_only_info(spark, scratch, commits, cuts):
         assert int(call) == batch and pd.Timestamp(lo) <= start <= pd.Timestamp(hi)
 
 
+@pytest.mark.parametrize("cuts", [[], [7, 8, 25]])
+def test_late_readings_become_carry(spark, scratch, commits, cuts):
+    want = replay_with_late_carry(commits)
+    plain = replay(commits).merge(want, on=["id", "windowStart"])
+    assert (plain["value_x"] != plain["value_y"]).any()
+    bounds = [-1, *cuts, 1_000]
+    for lo, hi in zip(bounds, bounds[1:]):
+        write(spark, commits[(commits["version"] > lo) & (commits["version"] <= hi)], f"{scratch}/in")
+        start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck",
+                               late_carry=True).awaitTermination()
+    assert_same_rows(to_pandas(read_path(spark, f"{scratch}/out")), want, ["id", "windowStart"])
+
+
 def test_empty_source_table(spark, scratch):
     spark.createDataFrame([], RAW).coalesce(1).write.parquet(f"{scratch}/in")
     start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
