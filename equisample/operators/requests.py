@@ -5,12 +5,12 @@ Invalid requests are quarantined with the rules they break. A valid request
 before the sensor's first bucket at width ``w``; readings before ``start`` still
 provide the carry.
 
-Plan: readings are bucketed once per distinct (sensor, width) pair that valid
-requests ask for, and linked as in batch resampling. A request then needs the
-linked buckets inside its range, found by an equi-join on (sensor, width, bin)
-with bins of ``BIN_WINDOWS`` windows, plus the one bucket before its start,
-found by a sort-based as-of join. Neither join forms all pairs of a sensor's
-requests and buckets, so a sensor asked for by many requests stays spread.
+Plan: the readings of requested sensors are reduced to one row per millisecond and
+stored once. They are bucketed at a width only where a request of that width covers
+them, found by an equi-join on (sensor, ten-minute slot). Before its start a request
+needs one reading, found by a sort-based as-of join. Each request's buckets are then
+linked and expanded as in batch resampling. No join forms all pairs of a sensor's
+requests and readings, so a sensor asked for by many requests stays spread.
 """
 
 from __future__ import annotations
@@ -19,10 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisample.operators.asof import latest_before
-from equisample.operators.buckets import CHUNK_WINDOWS, bucket_stats, link_buckets, window_mean
+from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets, window_mean
 from equisample.operators.grid import expand_range
+from equisample.session import reliable_checkpoint
 
-BIN_WINDOWS = 64
+# Time slots that match requests with readings, and chunks of history searched for the reading before a request.
+SLOT_MS = 600_000
+HISTORY_MS = 3_600_000
+
+# A valid request: sensor, window width, start and end.
+REQUEST = ["request_id", "id", "w", "s", "e"]
 
 # Validity rules, in the order they are checked.
 RULE_NAMES = ("window_size_not_positive", "end_time_missing", "end_before_start", "start_off_grid")
@@ -62,32 +68,23 @@ def serve_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     valid = (check_requests(requests).where(F.col("valid"))
              .select("request_id", "id", F.col("windowSize").cast("long").alias("w"),
                      F.unix_millis("startTime").alias("s"), F.unix_millis("endTime").alias("e")))
-    pairs = valid.select("id", "w").distinct()
-    r = readings.join(pairs, "id", "inner")
-    stats = bucket_stats(r, ["id", "w"], "w")
-    linked = link_buckets(stats, ["id", "w"], "w").withColumn("mean", window_mean())
-    linked = linked.select("id", "w", "b", "mean", "last_v", "next_b")
-    bin_w = F.col("w") * F.lit(BIN_WINDOWS)
-    req_bins = valid.select("*", F.explode(F.sequence(F.floor(F.col("s") / bin_w).cast("long"),
-                                                      F.floor(F.col("e") / bin_w).cast("long"))).alias("bin"))
-    in_range = (req_bins.join(linked.withColumn("bin", F.floor(F.col("b") / bin_w).cast("long")),
-                              ["id", "w", "bin"], "inner")
-                .where((F.col("b") >= F.col("s")) & (F.col("b") <= F.col("e"))).drop("bin"))
-    head = _head_rows(linked, valid)
-    rows = in_range.select("request_id", "id", "w", "s", "e", "b", "mean", "last_v", "next_b") \
-        .unionByName(head)
-    lo = F.greatest(F.col("b"), F.col("s"))
-    hi = F.least(F.coalesce(F.col("next_b") - F.col("w"), F.col("e")), F.col("e"))
-    win = expand_range(rows, lo, hi, "w", spread_by=["request_id"])
-    value = F.when(F.col("window_start") == F.col("b"), F.col("mean")).otherwise(F.col("last_v"))
-    return win.select("request_id", "id", "window_start", value.alias("value"), F.col("w").alias("windowSize"))
-
-
-def _head_rows(linked: DataFrame, valid: DataFrame) -> DataFrame:
-    """For each request, the latest linked bucket strictly before its start (none when there is none)."""
-    builds = linked.select("id", "w", F.col("b").alias("pos"), F.col("b").alias("hb"), "mean", "last_v", "next_b")
-    probes = valid.withColumn("pos", F.col("s"))
-    found = latest_before(builds, probes, ["id", "w"], "pos", ["hb", "mean", "last_v", "next_b"],
-                          chunk_width=F.col("w") * F.lit(CHUNK_WINDOWS), strict=True)
-    return (found.where(F.col("hb").isNotNull())
-            .select("request_id", "id", "w", "s", "e", F.col("hb").alias("b"), "mean", "last_v", "next_b"))
+    w, t = F.col("w"), F.col("t")
+    asked = readings.join(valid.select("id").distinct(), "id", "left_semi")
+    # At a width of 1 ms a bucket is an instant, and its last value decides among equal times.
+    instants = reliable_checkpoint(bucket_stats(asked, ["id"], 1).select("id", F.col("b").alias("t"), "n", "total", "last_v"))
+    first_slot = F.col("s") - F.pmod("s", F.lit(SLOT_MS))
+    last_instant = F.col("e") - F.pmod("e", w) + w - 1
+    slots = expand_range(valid, first_slot, last_instant, SLOT_MS, out="slot", spread_by=["request_id"])
+    covered = (instants.withColumn("slot", t - F.pmod(t, F.lit(SLOT_MS)))
+               .join(slots.select("id", "w", "slot").distinct(), ["id", "slot"]))
+    buckets = covered.groupBy("id", "w", (t - F.pmod(t, w)).alias("b")).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total"), F.max_by("last_v", "t").alias("last_v"))
+    inside = (buckets.withColumn("slot", F.col("b") - F.pmod("b", F.lit(SLOT_MS))).join(slots, ["id", "w", "slot"])
+              .where(F.col("b").between(F.col("s"), F.col("e"))).select(*REQUEST, "b", "n", "total", "last_v"))
+    before = latest_before(instants, valid.withColumn("t", F.col("s")), ["id"], "t", ["last_v"], F.lit(HISTORY_MS))
+    before = before.where(F.col("last_v").isNotNull()).select(
+        *REQUEST, (F.col("s") - w).alias("b"), F.lit(1).cast("long").alias("n"), F.col("last_v").alias("total"), "last_v")
+    linked = link_buckets(inside.unionByName(before), REQUEST, "w")
+    win = expand_windows(linked, "w", start=F.col("s"), end=F.col("e"))
+    value = F.when(F.col("at_bucket"), window_mean()).otherwise(F.col("last_v"))
+    return win.select("request_id", "id", "window_start", value.alias("value"), w.alias("windowSize"))

@@ -36,18 +36,21 @@ RANGE_END_MS = utc_ms(2026, 2, 2, 9)
 
 
 def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = (),
-                    before_ms: int | None = None, bucket_ms: int | None = None) -> DataFrame:
+                    from_ms: int | None = None, before_ms: int | None = None, bucket_ms: int | None = None,
+                    dedupe: bool = True) -> DataFrame:
     """Usable readings of the ``readings`` table, one per write.
 
-    With ``before_ms``, only readings with ``t < before_ms``; the condition is
-    put on the stored event time, where it reaches the Parquet scan.
+    With ``from_ms`` and ``before_ms``, only readings with ``from_ms <= t < before_ms``; the
+    conditions are put on the stored event time, where they reach the Parquet scan.
     """
     use_utc(spark)
     raw = read_table(spark, tables, "readings")
     if before_ms is not None:
         # t < T exactly when the event time lies before the instant T ms.
         raw = raw.where(F.col("eventTime") < F.timestamp_millis(F.lit(int(before_ms))))
-    return bind_readings(raw, keep=keep, bucket_ms=bucket_ms)
+    if from_ms is not None:
+        raw = raw.where(F.col("eventTime") >= F.timestamp_millis(F.lit(int(from_ms))))
+    return bind_readings(raw, keep=keep, bucket_ms=bucket_ms, dedupe=dedupe)
 
 
 def resample_batch(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,11 +68,12 @@ def resample_range(spark: SparkSession, tables: str, start_ms: int = RANGE_START
     """All sensors over one fixed range of one-second windows; earlier readings give the carry.
 
     Readings from the end of the last window on can neither sit in a window nor
-    be a carry, so they are filtered at the scan; readings before the range
-    are all kept for the carry.
+    be a carry, so they are filtered at the scan; of the readings before the range
+    only each sensor's latest one is kept.
     """
-    readings = sensor_readings(spark, tables, before_ms=end_ms + SECOND_MS, bucket_ms=SECOND_MS)
-    return resample(readings, SECOND_MS, start=start_ms, end=end_ms)
+    readings = sensor_readings(spark, tables, from_ms=start_ms, before_ms=end_ms + SECOND_MS, bucket_ms=SECOND_MS)
+    history = sensor_readings(spark, tables, before_ms=start_ms, dedupe=False)
+    return resample(readings, SECOND_MS, start=start_ms, end=end_ms, history=history)
 
 
 def resample_requests(spark: SparkSession, tables: str) -> DataFrame:
