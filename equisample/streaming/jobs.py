@@ -89,13 +89,24 @@ def start_generator(spark: SparkSession, source: str, schema: StructType, sink:
     return _trigger(w, trigger).start()
 
 
-def start_rate_generator(spark: SparkSession, sink: str, checkpoint: str, seed: int, rows_per_second: int = 3,
-                         fmt: str = "parquet", trigger: str | None = "200 milliseconds") -> StreamingQuery:
-    """The producer on Spark's fixed-rate counter source, for a live demo feed."""
+def start_counter_feed(spark: SparkSession, sink: str, checkpoint: str, seed: int, start_ms: int, rows: int,
+                       rows_per_batch: int, rows_per_second: int = 3, trigger: str | None = None) -> StreamingQuery:
+    """The producer on Spark's counter source, for feeds without an input table.
+
+    Counters from 0 to ``rows - 1`` become readings, ``rows_per_second`` for each second
+    of event time from ``start_ms`` on. Each micro-batch holds ``rows_per_batch`` counters.
+    Without ``trigger`` one micro-batch runs, and the next start on the same checkpoint
+    goes on from there. ``seq`` is the counter and ``version`` its second, as the processor needs them.
+    """
     from equisample.plans.generation import breakpoints_from_counter
 
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", int(rows_per_second)).load()
-    out = breakpoints_from_counter(ticks, seed)
-    w = (out.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    source = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", int(rows_per_batch))
+              .option("numPartitions", spark.sparkContext.defaultParallelism).load())
+    at = F.lit(int(start_ms)) + F.floor(F.col("value") * 1000 / F.lit(int(rows_per_second))).cast("long")
+    ticks = source.where(F.col("value") < rows).select(F.timestamp_millis(at).alias("timestamp"), "value")
+    out = breakpoints_from_counter(ticks, seed).select(
+        "id", "data", "eventTime", F.col("value").alias("seq"),
+        F.floor(F.col("value") / F.lit(int(rows_per_second))).cast("long").alias("version"))
+    w = (out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .option("path", sink))
     return _trigger(w, trigger).start()
