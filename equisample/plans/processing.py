@@ -24,6 +24,7 @@ from equisample.functions.time import millis_to_timestamp
 from equisample.operators.asof import latest_before
 from equisample.operators.buckets import CHUNK_WINDOWS, bucket_stats, expand_windows, link_buckets, window_mean
 from equisample.operators.lateness import final_frontier, flag_late
+from equisample.operators.readings import bucket_column
 from equisample.plans.resampling import SECOND_MS, sensor_readings
 from equisample.session import reliable_checkpoint, run_folder, use_utc
 from equisample.sources.tables import read_path, stream_source, table_schema
@@ -40,8 +41,13 @@ def versioned_readings(spark: SparkSession, tables: str, lateness_ms: int = LATE
 
 def _split_at_frontier(readings: DataFrame, width_ms: int, lateness_ms: int, before: bool, info: str) -> DataFrame:
     ok = flag_late(readings, lateness_ms).where(~F.col("late"))
+    # The largest reading is never late, so it needs no lateness rule.
+    frontier = final_frontier(readings, lateness_ms, width_ms)
+    if not before:
+        # Of the closed windows only a sensor's latest reading is needed, so they share one bucket.
+        bucket = F.col("t") - F.pmod("t", F.lit(int(width_ms)))
+        ok = ok.withColumn(bucket_column(width_ms), F.greatest(bucket, frontier - F.lit(int(width_ms))))
     stats = reliable_checkpoint(bucket_stats(ok, ["id"], width_ms))
-    frontier = final_frontier(stats.select(F.col("last_t").alias("t")), lateness_ms, width_ms)
     linked = link_buckets(stats, ["id"], width_ms, materialize=False)
     if before:
         win = expand_windows(linked, width_ms, end=frontier - F.lit(int(width_ms)))
