@@ -49,7 +49,9 @@ class Fragments:
     A fragment of very few shingles is weak: one common passage can fill it in many
     unlike documents. There are as many spare fragments as a set of the class usually has weak
     ones, so that an equal fragment remains when those are left out. A set
-    with more weak fragments than that keeps them all.
+    with more weak fragments than that keeps them all, except empty ones, which say
+    nothing. Two linked sets that both have more empty fragments than spare ones may
+    have no other fragment in common; such sets also send pairs of their first shingles.
     """
 
     def __init__(self, percent: int):
@@ -79,9 +81,17 @@ class Fragments:
             self.cuts.append(self._spared(low, differ + 1) if differ else None)
         return int(np.searchsorted(self.tops, n))
 
-    def keys(self, s: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-        """For the class of a set and the next one: the class, how many fragments a linked set shares at least,
-        and one number for each fragment."""
+    def _first_pairs(self, s: np.ndarray, c: int) -> np.ndarray:
+        """A number for each pair of the first shingles: two linked sets have their first two common shingles among these."""
+        common = -(-self.percent * len(s) // 100)
+        if self.percent * (self.tops[c - 1] + 1) <= 100:  # linked sets of this class may have a single shingle in common
+            return mix(s[:len(s) - common + 1] * ODD + np.uint64(c))
+        i, j = np.triu_indices(min(len(s), len(s) - common + 2), 1)
+        return mix(mix(s[i] + np.uint64(c)) * ODD + s[j])
+
+    def keys(self, s: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """For the class of a set and the next one: the class, one number for each fragment, and how many numbers a
+        linked set shares at least when this is one of them."""
         own, found = self.class_of(len(s)), []
         self.class_of(self.tops[own] + 1)
         for c in (own, own + 1):
@@ -95,11 +105,15 @@ class Fragments:
             shared = spare + 1 - (count - int(strong.sum()))
             if shared > 0:
                 at, content = at[strong], content[strong]
+                shared = np.full(len(at), shared)
             else:
-                shared = spare + 1
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), at)
-                at, content = np.concatenate((at, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
-            found.append((c, shared, mix(content + mix(at + np.uint64(c << 32)) * ODD)))
+                # A linked set may have left out its weak fragments, so a single strong one is enough.
+                shared = np.where(strong, 1, max(1, spare + 1 - (count - len(at))))
+            keys = mix(content + mix(at + np.uint64(c << 32)) * ODD)
+            if count - len(at) > spare:
+                pairs = self._first_pairs(s, c)
+                keys, shared = np.concatenate((keys, pairs)), np.concatenate((shared, np.ones(len(pairs), np.int64)))
+            found.append((c, keys, shared))
         return found
 
 
@@ -120,8 +134,8 @@ def shingle_facts(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _fragment_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """key, node, size_class, shared: a row for each fragment of each set; ``shared`` is how many fragments a linked
-    set has in common at least. A task sends a set once, however many copies it reads."""
+    """key, node, size_class, shared: a row for each key of each set; ``shared`` is how many keys a linked set has in
+    common at least when this is one of them. A task sends a set once, however many copies it reads."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts, seen = Fragments(percent), set()
         for batch in batches:
@@ -130,11 +144,11 @@ def _fragment_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 for s in shingle_sets(part.column("text"), words):
                     if len(s) and (name := set_name(s)) not in seen:
                         seen.add(name)
-                        found += [(keys, name, c, shared) for c, shared, keys in cuts.keys(s)]
+                        found += [(keys, shared, name, c) for c, keys, shared in cuts.keys(s)]
                 if found:
-                    keys, *rest = zip(*found)
+                    keys, shared, *rest = zip(*found)
                     rest = (np.repeat(np.array(x, dtype=np.int64), [len(k) for k in keys]) for x in rest)
-                    yield pa.RecordBatch.from_arrays([_longs(np.concatenate(keys)), *map(_longs, rest)],
+                    yield pa.RecordBatch.from_arrays([_longs(np.concatenate(keys)), *map(_longs, rest), _longs(np.concatenate(shared))],
                                                      ["key", "node", "size_class", "shared"])
 
     return docs.select("text").mapInArrow(run, "key long, node long, size_class long, shared long")
@@ -227,8 +241,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     by_key = Window.partitionBy("key")
     found = (_fragment_keys(docs, words, percent)
              .withColumn("hub", F.min("node").over(by_key)).withColumn("last", F.max("node").over(by_key)).where("hub < last"))
-    # A set that has fewer fragments in common with all others than one link needs is linked with none.
-    members = cut(found.groupBy("node", "size_class").agg(F.count("*").alias("n"), F.max("shared").alias("shared"), F.collect_set("hub").alias("hubs"))
+    # A set that has fewer keys in common with all others than one link needs is linked with none.
+    members = cut(found.groupBy("node", "size_class").agg(F.count("*").alias("n"), F.min("shared").alias("shared"), F.collect_set("hub").alias("hubs"))
                   .where("n >= shared").select(F.explode("hubs").alias("hub"), "node").distinct())
     readers = (facts.join(members.select("node").distinct(), "node", "left_semi")
                .groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equisample.llm import exact_dedup
 from equisample.llm.exact_dedup import exact_duplicates, without_exact_duplicates
-from equisample.llm.jaccard import similar_documents, without_near_duplicates
+from equisample.llm.jaccard import Fragments, similar_documents, without_near_duplicates
 from equisample.llm.links import components
 from equisample.llm.shingles import CHUNK, count_words, shingle_sets
 
@@ -84,6 +84,40 @@ def test_near_duplicates_equal_brute_force(documents, prose, k, percent):
     assert got == expected(rows, k, percent)
 
 
+def meet(cuts, a, b):
+    """Whether two sets keep each other as candidates when there are no other sets."""
+    mine, other = ({c: dict(zip(keys.tolist(), shared.tolist())) for c, keys, shared in cuts.keys(s)} for s in (a, b))
+    for c in mine.keys() & other.keys():
+        both = mine[c].keys() & other[c].keys()
+        if both and all(len(both) >= min(x[c][k] for k in both) for x in (mine, other)):
+            return True
+    return False
+
+
+def test_a_set_with_many_weak_fragments_meets_one_that_left_them_out():
+    width = 2 ** 64 // 7 + 1
+    b = [i * width + 1000 + (n << 40) for i, size in enumerate((1, 1, 1, 9, 8, 8, 7)) for n in range(size)]
+    a = b + [i * width + 1000 + (99 << 40) for i in (0, 3, 4)]
+    assert meet(Fragments(90), *(np.array(sorted(s), dtype=np.uint64) for s in (a, b)))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_all_linked_sets_meet(percent):
+    rng, cuts = np.random.default_rng(percent), Fragments(percent)
+    for _ in range(2000):
+        a = np.unique(rng.integers(0, 2 ** 64, rng.integers(1, 60), dtype=np.uint64))
+        b = np.union1d(a[rng.random(len(a)) > 0.05], rng.integers(0, 2 ** 64, rng.integers(0, 3), dtype=np.uint64))
+        both = len(np.intersect1d(a, b))
+        linked = both and 100 * both >= percent * (len(a) + len(b) - both)
+        assert not linked or np.array_equal(a, b) or meet(cuts, a, b)
+
+
+def test_unlike_short_sets_do_not_meet():
+    rng, cuts = np.random.default_rng(1), Fragments(80)
+    keys = [k for _ in range(2000) for _, ks, _ in cuts.keys(np.unique(rng.integers(0, 2 ** 64, 4, dtype=np.uint64))) for k in ks.tolist()]
+    assert len(set(keys)) == len(keys)
+
+
 def test_one_of_each_near_group_stays(documents, prose):
     text = prose(200, 3)
     docs = documents([(3, text), (2, text + " end"), (4, prose(200, 4)), (None, None)])
