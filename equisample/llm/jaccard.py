@@ -28,6 +28,8 @@ from equisample.llm.tables import cut
 
 #: Shingles of one side of a tile: large groups are compared tile by tile.
 TILE = 1_000_000
+#: Sets of one side of a tile; a task holds a matrix of the sets of both sides.
+SETS = 2048
 #: Columns of the overlap count that are held as a matrix at once.
 WIDTH = 1024
 
@@ -188,7 +190,8 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> l
         part = np.zeros((len(sets), min(WIDTH, width - a)), dtype=np.float32)
         part[of[lo:hi], column[lo:hi] - a] = 1
         overlap += part @ part.T
-    linked = (100 + percent) * overlap.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :])
+    linked = np.concatenate([(100 + percent) * overlap[a:a + WIDTH].astype(np.int64) >= percent * (sizes[a:a + WIDTH, None] + sizes)
+                             for a in range(0, len(sets), WIDTH)])
     links, left = [], np.ones(len(sets), dtype=bool)
     while left.any():
         start = int(np.argmax(left))
@@ -226,6 +229,19 @@ def _compare(groups: DataFrame, percent: int) -> DataFrame:
     return tiles.select("hub", "i", "j", "node", "shingles").mapInArrow(run, "a long, b long")
 
 
+def _tiled(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """hub, node, i, j: the tiles in which each set of a group is compared, so that any two sets meet in one.
+
+    ``members`` has hub and node, ``sizes`` node and n (shingles). Both the sets and the shingles of a tile are bounded.
+    """
+    tiles = (members.join(sizes, "node").groupBy("hub")
+             .agg(F.ceil(F.greatest(F.sum("n") / TILE, F.count("*") / SETS)).cast("int").alias("tiles")))
+    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    return (members.join(tiles, "hub").withColumn("own", own)
+            .select("hub", "node", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+            .select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -248,12 +264,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                .groupBy("node").agg(F.min("doc_id").alias("id")).select("id").distinct())
     sets = _sets(docs.join(readers, docs["doc_id"].eqNullSafe(readers["id"]), "left_semi"), words)
     sizes = facts.groupBy("node").agg(F.max("n_shingles").alias("n"))
-    tiles = (members.join(sizes, "node").groupBy("hub").agg(F.ceil(F.sum("n") / TILE).cast("int").alias("tiles")))
-    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    placed = (members.join(tiles, "hub").withColumn("own", own)
-              .select("hub", "node", "own", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
-              .select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    roots = components(_compare(placed.join(sets, "node"), percent))
+    roots = components(_compare(_tiled(members, sizes).join(sets, "node"), percent))
     named = facts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     firsts = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
     return named.join(firsts, "root", "left").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from equisample.llm import exact_dedup
 from equisample.llm.exact_dedup import exact_duplicates, without_exact_duplicates
-from equisample.llm.jaccard import Fragments, similar_documents, without_near_duplicates
+from equisample.llm.jaccard import SETS, Fragments, _tiled, similar_documents, without_near_duplicates
 from equisample.llm.links import components
 from equisample.llm.shingles import CHUNK, count_words, shingle_sets
 
@@ -118,6 +118,12 @@ def test_unlike_short_sets_do_not_meet():
     assert len(set(keys)) == len(keys)
 
 
+def test_tiles_hold_few_sets_however_short_they_are(spark):
+    sets = spark.range(5 * SETS).select(F.lit(0).alias("hub"), F.col("id").alias("node"), F.lit(4).alias("n"))
+    tiles = _tiled(sets.select("hub", "node"), sets.select("node", "n")).groupBy("i", "j").count().collect()
+    assert len(tiles) == 15 and max(t["count"] for t in tiles) < 2.2 * SETS
+
+
 def test_one_of_each_near_group_stays(documents, prose):
     text = prose(200, 3)
     docs = documents([(3, text), (2, text + " end"), (4, prose(200, 4)), (None, None)])
