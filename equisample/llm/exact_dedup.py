@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equisample.llm.tables import cut
+from equisample.llm.tables import cut, without_copies
 
 BLOCK_BYTES = 4096
 
@@ -120,9 +120,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier doc_id has; all columns stay.
-
-    Rows are told apart by doc_id, so rows that share one stay or go together.
-    """
-    gone = exact_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of equal texts, as ``exact_duplicates`` chooses it; all columns stay."""
+    copies = (exact_duplicates(docs).groupBy("doc_id", F.col("text_sha256").alias("mark"))
+              .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"))
+    return without_copies(docs, F.sha2(normalised(F.col("text")).cast("binary"), 256), copies)

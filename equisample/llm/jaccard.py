@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from equisample.llm.links import components
 from equisample.llm.shingles import ODD, mix, shingle_sets, slices
-from equisample.llm.tables import cut
+from equisample.llm.tables import cut, without_copies
 
 #: Shingles of one side of a tile: large groups are compared tile by tile.
 TILE = 1_000_000
@@ -124,15 +124,16 @@ def _longs(values) -> pa.Array:
 
 
 def shingle_facts(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and node (the number of the shingle set; null without words), one row per row."""
+    """doc_id, mark (a number of the text), n_shingles and node (the number of the shingle set; null without words), one row per row."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(part.column("text"), words)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), _longs([n for n, _ in sets]),
-                                                  _longs([name for _, name in sets])], ["doc_id", "n_shingles", "node"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("mark"), _longs([n for n, _ in sets]),
+                                                  _longs([name for _, name in sets])], ["doc_id", "mark", "n_shingles", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return (docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
+            .mapInArrow(run, "doc_id long, mark long, n_shingles long, node long"))
 
 
 def _fragment_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -242,17 +243,8 @@ def _tiled(members: DataFrame, sizes: DataFrame) -> DataFrame:
             .select("hub", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The group of near duplicates that each document belongs to.
-
-    ``docs`` needs doc_id and text; other columns are ignored. Two documents are
-    linked when ``percent`` in a hundred or more of all their distinct shingles of
-    ``words`` words are common to both. A text of fewer words is one shingle; a text
-    that is null or has no words is linked with nothing. Rows that repeat a doc_id
-    are documents of their own. An empty table gives an empty result.
-
-    Returns doc_id, n_shingles, component_id: the smallest doc_id that links lead to.
-    """
+def _rooted(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The facts of each document with root, the number of its group of near duplicates; null without words."""
     facts = cut(shingle_facts(docs, words))
     by_key = Window.partitionBy("key")
     found = (_fragment_keys(docs, words, percent)
@@ -265,13 +257,34 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     sets = _sets(docs.join(readers, docs["doc_id"].eqNullSafe(readers["id"]), "left_semi"), words)
     sizes = facts.groupBy("node").agg(F.max("n_shingles").alias("n"))
     roots = components(_compare(_tiled(members, sizes).join(sets, "node"), percent))
-    named = facts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return facts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The group of near duplicates that each document belongs to.
+
+    ``docs`` needs doc_id and text; other columns are ignored. Two documents are
+    linked when ``percent`` in a hundred or more of all their distinct shingles of
+    ``words`` words are common to both. A text of fewer words is one shingle; a text
+    that is null or has no words is linked with nothing. Rows that repeat a doc_id
+    are documents of their own. An empty table gives an empty result.
+
+    Returns doc_id, n_shingles, component_id: the smallest doc_id that links lead to.
+    """
+    named = _rooted(docs, words, percent)
     firsts = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
     return named.join(firsts, "root", "left").select(
         "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the smallest doc_id of each group of near duplicates; all columns stay."""
-    gone = similar_documents(docs, words, percent).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of near duplicates; all columns stay.
+
+    The row with the smallest doc_id stays; a null doc_id comes after all others.
+    Texts that are null or have no words all stay.
+    """
+    rows = (_rooted(docs, words, percent).where("root is not null").groupBy("root", "doc_id", "mark").agg(F.count("*").alias("n"))
+            .withColumn("place", F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce("doc_id", F.lit(0)).alias("id"), "mark")))
+    firsts = rows.groupBy("root").agg(F.min("place").alias("first"))
+    copies = rows.join(firsts, "root").withColumn("kept", F.col("place") == F.col("first")).where("not kept or n > 1")
+    return without_copies(docs, F.xxhash64("text"), copies.select("doc_id", "mark", "kept"))

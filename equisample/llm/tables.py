@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from equisample.session import reliable_checkpoint
 
@@ -19,3 +20,22 @@ def cut(df: DataFrame) -> DataFrame:
     after executors are lost, and nothing is computed once per use.
     """
     return reliable_checkpoint(df)
+
+
+def without_copies(docs: DataFrame, mark: Column, copies: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``copies`` names; all columns stay.
+
+    Rows are told apart by doc_id and ``mark``, a value made from the text. ``copies``
+    has doc_id, mark and kept: of the rows with that doc_id and mark a single one stays
+    if kept is true, and none otherwise. Rows that it does not name all stay.
+    """
+    copies = cut(copies)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", mark.alias("mark"))
+
+    def joined(named: DataFrame, how: str) -> DataFrame:
+        return rows.join(named, rows["doc_id"].eqNullSafe(named["doc_id"]) & (rows["mark"] == named["mark"]), how)
+
+    rest, repeated = joined(copies, "left_anti").select("doc.*"), copies.where("kept")
+    if repeated.isEmpty():
+        return rest
+    return rest.unionByName(joined(repeated, "left_semi").dropDuplicates(["doc_id", "mark"]).select("doc.*"))

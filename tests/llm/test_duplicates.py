@@ -43,6 +43,14 @@ def test_one_of_repeated_rows_is_kept_and_columns_stay(documents):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3}
 
 
+@pytest.mark.parametrize("without", [without_exact_duplicates, without_near_duplicates])
+def test_rows_are_dropped_by_their_own_identity(documents, without):
+    docs = documents([(1, "x"), (1, "x"), (2, "x"), (2, "y"), (None, "z"), (None, "z"), (None, "x"), (3, "y"), (None, "w")])
+    kept = without(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("w", None), ("x", 1), ("y", 2), ("z", None)]
+
+
 def test_names_that_collide_are_made_anew(documents, monkeypatch):
     real = exact_dedup._name
     # Under the first salt every block has the same name.
