@@ -2,7 +2,11 @@
 
 Words that occur once in a stretch of text and once in the notice are anchors; the
 longest run of anchors in one order holds, and the gaps between them are aligned
-in the same way. The share of the notice that is aligned is its coverage.
+in the same way. The share of the notice that is aligned is its coverage. Words
+that tell licenses apart, such as names and versions, must be aligned at any coverage.
+
+The full texts of GNU licenses do not say whether later versions hold as well; they
+are reported without "only" or "or-later".
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,11 +30,32 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                    "the following conditions are met",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
 }
+#: Words that tell licenses apart, besides version numbers.
+TELLING = frozenset("mit isc bsd apache mozilla gnu gpl lgpl agpl affero lesser library cc nc sa nd noncommercial sharealike noderivatives "
+                    "noderivs endorse later".split())
+#: A notice of more words is a full text, which names other licenses and versions too.
+SHORT = 60
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """SPDX identifier and text of all notices and full texts known here."""
+    found = list(NOTICES.items())
+    program, work = NOTICES["GPL-3.0-or-later"], NOTICES["GPL-3.0-only"]
+    for short, kind, versions in (("GPL", "", "23"), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", "3")):
+        for version in versions:
+            name = f"{short}-{version if '.' in version else version + '.0'}"
+            for text, end in ((program, "or-later"), (work, "only"), (work[:-1] + " or later.", "or-later"),
+                              (work[:-1] + " or any later version.", "or-later")):
+                found.append((f"{name}-{end}", text.replace("General Public", f"{kind}General Public").replace("version 3", f"version {version}")))
+    for short, long in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+                        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+        found += [(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."),
+                  (f"CC-{short}-4.0", NOTICES["CC-BY-4.0"].replace("Attribution", long))]
+    found += [(p.stem, p.read_text()) for p in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))]
+    return list(dict.fromkeys(found))
 
 
 def rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -74,16 +100,31 @@ class Notice:
 
     def __init__(self, name: str, text: str, coverage: float):
         self.name, self.words, self.coverage = name, WORD.findall(text.lower()), coverage
-        counts, spare = Counter(self.words), (1 - coverage) * len(self.words)
+        self.counts, spare = Counter(self.words), (1 - coverage) * len(self.words)
+        short = len(self.words) <= SHORT
+        self.telling = {i for i, w in enumerate(self.words) if w == "endorse" or short and (w in TELLING or w.isdigit() and w != "0")}
         self.marks = []
-        for w in sorted(counts, key=lambda w: (-len(w), w)):
+        # Frequent words first, so that a few of them will do for a long text.
+        for w in sorted(self.counts, key=lambda w: (len(w) < 6, -self.counts[w], -len(w), w)):
             if spare < 0:
                 break
             self.marks.append(w)
-            spare -= counts[w]
-
-    def find(self, words: list[str]) -> Iterator[tuple[float, int, int]]:
-        """Coverage, first and last word of each place where the notice stands."""
+            spare -= self.counts[w]
+
+    def may_stand_in(self, counts: Counter) -> bool:
+        """Whether words that occur so often can cover enough of the notice."""
+        return sum(min(n, counts[w]) for w, n in self.counts.items()) >= self.coverage * len(self.words)
+
+    def _names_this(self, words: list[str], matched: list[tuple[int, int]]) -> bool:
+        """Whether all telling words are aligned, and no other one stands beside an aligned name, as in "GNU Affero"."""
+        at = dict(matched)
+        if not self.telling <= set(at.values()):
+            return False
+        return not any(words[i] in TELLING and i not in at and any(words[at_] in TELLING for at_ in (i - 1, i + 1) if at_ in at)
+                       for i in range(matched[0][0], matched[-1][0]))
+
+    def find(self, words: list[str]) -> Iterator[list[int]]:
+        """The aligned words of each place where the notice stands."""
         size, marks, after = len(self.words), set(self.marks), 0
         slack = size // 2 + 2
         for at in (i for i, w in enumerate(words) if w in marks):
@@ -93,35 +134,49 @@ class Notice:
             # The part of the text that the notice can reach from this mark, without a second copy behind it.
             first = next(i for i, w in enumerate(self.words) if w == words[at])
             start = max(start, at - first - slack)
-            matched = align(words[start:at + size - first + slack], self.words)
-            if len(matched) >= self.coverage * size:
-                yield len(matched) / size, start + matched[0][0], start + matched[-1][0]
+            part = words[start:at + size - first + slack]
+            if not self.may_stand_in(Counter(part)):
+                continue
+            matched = align(part, self.words)
+            if len(matched) >= self.coverage * size and self._names_this(part, matched):
+                yield [start + i for i, _ in matched]
                 after = start + matched[-1][0] + 1
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.8) -> DataFrame:
+def places(words: list[str], known: list[Notice]) -> Iterator[tuple[str, float, int, int]]:
+    """License, coverage, first and last word of each notice; of notices that claim the same words, the longest match."""
+    counts, taken = Counter(words), set()
+    found = [(at, notice) for notice in known if notice.may_stand_in(counts) for at in notice.find(words)]
+    for at, notice in sorted(found, key=lambda f: (-len(f[0]), len(f[1].words))):
+        if 2 * len(taken.intersection(at)) < len(at):
+            taken.update(at)
+            yield notice.name, len(at) / len(notice.words), at[0], at[-1]
+
+
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, coverage: float = 0.8) -> DataFrame:
     """Every place in every whole text where a notice stands.
 
     ``docs`` needs doc_id and text; other columns are ignored. Texts without a
     notice, null and empty ones give no row; a text with several gives one for each.
+    ``notices`` are pairs of license and text; without them, all known ones are sought.
 
     Returns doc_id, license, coverage (share of the notice's words), start and end (characters, from 0).
     """
+    notices = known_notices() if notices is None else notices
     schema = "doc_id long, license string, coverage double, start int, end int"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Notice(name, text, coverage) for name, text in notices.items()]
+        known = [Notice(name, text, coverage) for name, text in notices]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
-                low, words = text.lower(), None
-                for notice in known:
-                    if not any(m in low for m in notice.marks):
-                        continue
-                    places = places if words else list(WORD.finditer(text))
-                    words = words or [m[0].lower() for m in places]
-                    rows += [(doc_id, notice.name, share, places[a].start(), places[b].end()) for share, a, b in notice.find(words)]
+                low = text.lower()
+                near = [n for n in known if len(low) >= coverage * len(n.words) and any(m in low for m in n.marks)]
+                if near:
+                    at = list(WORD.finditer(text))
+                    rows += [(doc_id, name, share, at[a].start(), at[b].end())
+                             for name, share, a, b in places([m[0].lower() for m in at], near)]
             kinds = [pa.int64(), pa.string(), pa.float64(), pa.int32(), pa.int32()]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], schema.replace(",", "").split()[::2])

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from equisample.llm.chat import perspectives
-from equisample.llm.licenses import NOTICES, align, rising, scan_licenses
+from equisample.llm.licenses import NOTICES, align, known_notices, rising, scan_licenses
 from equisample.llm.neighbours import nearest
 from equisample.llm.warc import captures, page_captures, read_records, write_archives
 
@@ -49,6 +49,20 @@ def test_notices_are_found_where_they_stand(documents, prose):
     assert got == [(1, "GPL-3.0-or-later", "THIS"), (1, "MIT", "Released"), (1, "MIT", "Released")]
 
 
+def test_every_known_license_is_named_rightly(documents, prose):
+    known = known_notices()
+    docs = documents([(i, f"{prose(30, i)} {text} {prose(30, i + 1)}") for i, (_, text) in enumerate(known)])
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect()) == [(i, name) for i, (name, _) in enumerate(known)]
+
+
+def test_similar_notices_are_told_apart(documents):
+    texts = {"This work is licensed under the GNU General Public License, version 2": "GPL-2.0-only", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "Released under the BSD License": None, NOTICES["GPL-3.0-or-later"].replace("General", "Affero General"): "AGPL-3.0-or-later",
+             "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC 3.0": None}
+    got = [(r.doc_id, r.license) for r in scan_licenses(documents(list(enumerate(texts)))).collect()]
+    assert sorted(got) == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
 def test_alignment_keeps_one_order():
     assert rising([(0, 3), (1, 1), (2, 2), (3, 0), (4, 5)]) == [(1, 1), (2, 2), (4, 5)]
     assert align("x a b c b y".split(), "a b c b".split()) == [(1, 0), (2, 1), (3, 2), (4, 3)]
