@@ -29,11 +29,11 @@ def without_copies(docs: DataFrame, mark: Column, copies: DataFrame) -> DataFram
     has doc_id, mark and kept: of the rows with that doc_id and mark a single one stays
     if kept is true, and none otherwise. Rows that it does not name all stay.
     """
-    copies = cut(copies)
+    copies = cut(copies.select(F.col("doc_id").alias("copy_id"), F.col("mark").alias("copy_mark"), "kept"))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", mark.alias("mark"))
 
     def joined(named: DataFrame, how: str) -> DataFrame:
-        return rows.join(named, rows["doc_id"].eqNullSafe(named["doc_id"]) & (rows["mark"] == named["mark"]), how)
+        return rows.join(named, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("mark") == F.col("copy_mark")), how)
 
     rest, repeated = joined(copies, "left_anti").select("doc.*"), copies.where("kept")
     if repeated.isEmpty():

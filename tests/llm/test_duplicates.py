@@ -44,8 +44,9 @@ def test_one_of_repeated_rows_is_kept_and_columns_stay(documents):
 
 
 @pytest.mark.parametrize("without", [without_exact_duplicates, without_near_duplicates])
-def test_rows_are_dropped_by_their_own_identity(documents, without):
-    docs = documents([(1, "x"), (1, "x"), (2, "x"), (2, "y"), (None, "z"), (None, "z"), (None, "x"), (3, "y"), (None, "w")])
+def test_rows_are_dropped_by_their_own_identity(spark, documents, scratch, without):
+    documents([(1, "x"), (1, "x"), (2, "x"), (2, "y"), (None, "z"), (None, "z"), (None, "x"), (3, "y"), (None, "w")]).write.parquet(f"{scratch}/docs")
+    docs = spark.read.parquet(f"{scratch}/docs")
     kept = without(docs)
     assert kept.columns == docs.columns
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("w", None), ("x", 1), ("y", 2), ("z", None)]
