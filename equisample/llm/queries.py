@@ -12,6 +12,7 @@ from equisample.llm.exact_dedup import exact_duplicates
 from equisample.llm.jaccard import similar_documents
 from equisample.llm.language_model import score_quality
 from equisample.llm.licenses import scan_licenses
+from equisample.llm.main_text import extract_text
 from equisample.llm.mixing import mix
 from equisample.llm.neighbours import nearest
 from equisample.llm.packing import pack
@@ -77,3 +78,8 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every license notice in every document."""
     return scan_licenses(read(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(read(spark, folder, "pages"))
