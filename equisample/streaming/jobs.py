@@ -9,6 +9,8 @@ stopped without losing or repeating a row.
 from __future__ import annotations
 
 import hashlib
+import time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,15 @@ from pyspark.sql.types import StructType
 
 from equisample.operators.readings import bind_readings
 from equisample.session import ship_package
-from equisample.sources.tables import publish, read_stream
+from equisample.sources.tables import publish, read_path, read_stream
 from equisample.streaming.processor import resample_stream
 
+#: Timers need this state store; it writes what has changed instead of its whole content in every micro-batch.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _trigger(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
@@ -28,24 +36,59 @@ def _trigger(writer, trigger: str | None):
 
 
 def start_processor(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
-                    width_ms: int = 1000, lateness: str = "60 seconds", emit: str = "closed",
-                    idle: str = "event_time", idle_timeout_ms: int = 10_000, fmt: str = "parquet",
-                    trigger: str | None = "availableNow", max_files_per_trigger: int | None = 1,
-                    query_name: str | None = None) -> StreamingQuery:
-    """Start the breakpoint processor: raw readings in ``source`` to sampled windows in ``sink``.
-
-    Rows without a value or a time are dropped before the watermark; copies of
-    a write are collapsed inside each sensor's transition.
+                    width_ms: int = 1000, lateness: str = "60 seconds", idle_ms: int | None = None, fmt: str = "parquet",
+                    trigger: str | None = "availableNow", max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    """Start the processor that fills silent sensors by timers: raw readings in ``source`` to sampled windows in ``sink``.
+
+    Without ``idle_ms`` every sensor is filled as far as the watermark allows, and a run over
+    what is there ends. With it, a sensor is filled after that much wall-clock time
+    without news, and the query runs until it is stopped. Rows without a value or a time
+    are dropped before the watermark.
     """
     ship_package(spark)
     raw = read_stream(spark, source, schema, fmt, max_files_per_trigger)
-    readings = bind_readings(raw, dedupe=False)
-    out = resample_stream(readings, width_ms, lateness, emit, idle, idle_timeout_ms)
+    out = resample_stream(bind_readings(raw, dedupe=False), width_ms, lateness, idle_ms)
     w = (out.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
          .option("path", sink))
-    if query_name:
-        w = w.queryName(query_name)
-    return _trigger(w, trigger).start()
+    # A query keeps the settings that it was started with.
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    try:
+        for k, v in STATE_STORE.items():
+            spark.conf.set(k, v)
+        return _trigger(w, trigger).start()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def wait_until_read(query: StreamingQuery, written: float, after: int = -1) -> dict:
+    """Progress of the first micro-batch beyond number ``after`` that began after ``written`` and found no rows.
+
+    ``written`` is the time of the last delivery to the query's source. A query with wall-clock
+    timers runs a micro-batch at every trigger, so one without rows has nothing left to read.
+    """
+    while query.isActive:
+        p = query.lastProgress
+        if p and p["batchId"] > after and not p["numInputRows"] and datetime.fromisoformat(p["timestamp"]).timestamp() > written:
+            return p
+        time.sleep(0.2)
+    raise query.exception() or RuntimeError("the stream was stopped before it had read its source")
+
+
+def stop_when_filled(query: StreamingQuery, sink: str, written: float, width_ms: int = 1000) -> None:
+    """Stop a processor with wall-clock timers once every series in its table reaches the watermark.
+
+    Such a query never comes to rest by itself, so it is judged by what it has committed.
+    """
+    spark, batch = SparkSession.active(), -1
+    while True:
+        p = wait_until_read(query, written, batch)
+        batch, watermark = p["batchId"], datetime.fromisoformat(p["eventTime"]["watermark"]).timestamp() * 1000
+        last = read_path(spark, sink).groupBy("id").agg(F.max("windowStart").alias("last"))
+        reached = last.agg(F.min(F.unix_millis("last"))).first()[0]
+        if reached is None or reached + 2 * width_ms > watermark:
+            query.stop()
+            return
 
 
 def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
