@@ -36,14 +36,15 @@ def prior_max_time(readings: DataFrame, version: str = "version", block: int = V
 
 
 def flag_late(readings: DataFrame, lateness_ms: int = 60_000, version: str = "version",
-              earlier: int | None = None) -> DataFrame:
+              earlier: int | Column | None = None) -> DataFrame:
     """Adds ``watermark`` (prior maximum minus lateness, null for the first version) and ``late``.
 
-    ``earlier`` is the largest reading time of versions that came before ``readings``.
+    ``earlier`` is the largest reading time of versions that came before ``readings``, or a column that gives it for each version.
     """
     pm = prior_max_time(readings, version)
     if earlier is not None:
-        pm = pm.withColumn("prior_max_t", F.greatest("prior_max_t", F.lit(int(earlier)).cast("long")))
+        known = earlier if isinstance(earlier, Column) else F.lit(int(earlier))
+        pm = pm.withColumn("prior_max_t", F.greatest("prior_max_t", known.cast("long")))
     r = readings.join(pm, version, "left")
     wm = F.col("prior_max_t") - F.lit(int(lateness_ms))
     return (r.withColumn("watermark", wm)

@@ -99,6 +99,11 @@ def stream_late_carry(spark: SparkSession, tables: str) -> DataFrame:
     return run_processor(spark, tables, "stream_late_carry", late_carry=True)
 
 
+def retire_silent_sensors(spark: SparkSession, tables: str, retire_ms: int = 3_600_000) -> DataFrame:
+    """As the processor, but a sensor silent for over an hour is retired, and starts anew when it returns."""
+    return run_processor(spark, tables, "retire_silent_sensors", retire_ms=retire_ms)
+
+
 def stream_state_profile(spark: SparkSession, tables: str, version: int = 54_000) -> DataFrame:
     """What the processor holds per sensor once it has read all commits up to ``version``: open readings and carry."""
     r = sensor_readings(spark, tables, keep=("eventTime", "version")).where(F.col("version") <= version)

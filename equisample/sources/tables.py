@@ -44,6 +44,12 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise RuntimeError(f"could not publish {name} in {parent}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    fs, p = _hadoop(spark, path)
+    fs.delete(p, True)
+
+
 def table_path(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` in ``folder``: one Parquet file or folder with that suffix, or a plain folder."""
     plain = f"{folder.rstrip('/')}/{name}"

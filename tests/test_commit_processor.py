@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 
 import pandas as pd
 import pytest
 
 from equisample.sources.tables import read_path
+from equisample.streaming import commits as commits_module
 from equisample.streaming.commits import start_commit_processor
 from frames import assert_same_rows, to_pandas
 from test_streaming import RAW, made_up_commits
 
 
-def replay(df: pd.DataFrame, width: int = 1000, lateness: int = 60_000) -> pd.DataFrame:
-    """The rule, commit by commit and window by window."""
+def replay(df: pd.DataFrame, width: int = 1000, lateness: int = 60_000, retire: float = math.inf) -> pd.DataFrame:
+    """The rule, commit by commit and window by window; readings older than ``retire`` are not carried."""
     df = df[df["data"].notna() | df["nan"]].drop_duplicates("seq")
     df = df.assign(t=df["eventTime"].astype("datetime64[ms]").astype("int64"))
     largest, kept = None, []
@@ -30,8 +32,9 @@ def replay(df: pd.DataFrame, width: int = 1000, lateness: int = 60_000) -> pd.Da
         own = sorted((t, -seq, v) for i, t, seq, v in kept if i == sensor)
         for b in range(own[0][0] // width * width, end, width):
             inside = [v for t, _, v in own if b <= t < b + width]
-            before = [v for t, _, v in own if t < b][-1:]
-            rows.append((sensor, b, sum(inside + before) / len(inside + before)))
+            before = [v for t, _, v in own if b - retire <= t < b][-1:]
+            if inside + before:
+                rows.append((sensor, b, sum(inside + before) / len(inside + before)))
     out = pd.DataFrame(rows, columns=["id", "windowStart", "value"])
     out["windowStart"] = pd.to_datetime(out["windowStart"], unit="ms")
     return out
@@ -100,6 +103,37 @@ def test_late_readings_become_carry(spark, scratch, commits, cuts):
     assert_same_rows(to_pandas(read_path(spark, f"{scratch}/out")), want, ["id", "windowStart"])
 
 
+@pytest.mark.parametrize("retire_ms", [None, 20_000])
+def test_commits_split_over_micro_batches_and_compacted_state(spark, scratch, monkeypatch, commits, retire_ms):
+    """Files that cut commits in two give the same rows, and only the state still needed stays."""
+    monkeypatch.setattr(commits_module, "COMPACT", 3)
+    order = commits.sort_values("version", kind="stable")
+    for k in range(0, 130, 13):
+        part = order.iloc[k:] if k == 117 else order.iloc[k:k + 13]
+        write(spark, part, f"{scratch}/in")
+        if k == 52:
+            start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck", retire_ms=retire_ms,
+                                   trigger="1 second", max_files_per_trigger=1).processAllAvailable()
+            for query in spark.streams.active:
+                query.stop()
+    start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck", retire_ms=retire_ms,
+                           max_files_per_trigger=1).awaitTermination()
+    want = replay(commits, retire=retire_ms or math.inf)
+    assert_same_rows(to_pandas(read_path(spark, f"{scratch}/out")), want, ["id", "windowStart"])
+    assert len(want) < len(replay(commits)) if retire_ms else len(want) > 500
+    # Ten micro-batches: the state as of the ninth, the changes since, and what the first run left behind.
+    assert sorted(os.listdir(f"{scratch}/ck/state/buckets")) == ["2", "8"]
+    assert sorted(os.listdir(f"{scratch}/ck/state/changes")) == ["3", "4", "9"]
+
+
+def test_a_micro_batch_writes_only_sensors_it_touches(spark, scratch, commits):
+    for part in (commits[commits["version"] < 20], commits[(commits["version"] >= 20) & (commits["id"] == "hot")]):
+        write(spark, part, f"{scratch}/in")
+        start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    touched = [{r["id"] for r in spark.read.parquet(f"{scratch}/ck/state/changes/{n}").select("id").distinct().collect()} for n in (0, 1)]
+    assert len(touched[0]) > 1 and touched[1] == {"hot"}
+
+
 def test_empty_source_table(spark, scratch):
     spark.createDataFrame([], RAW).coalesce(1).write.parquet(f"{scratch}/in")
     start_commit_processor(spark, f"{scratch}/in", RAW, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
