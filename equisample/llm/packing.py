@@ -99,16 +99,41 @@ def fillings(left: np.ndarray, gap: int, most: int = BRANCHES) -> list[tuple[int
     return sorted(found, key=lambda f: (found[f], len(f), [-x for x in f]))[:most]
 
 
+def best_fit(counts: np.ndarray, capacity: int = CAPACITY) -> list[Filling]:
+    """The packing in which each piece, longest first, goes where it leaves the smallest gap.
+
+    Sequences that are filled alike are one entry, so the work grows with the number of
+    lengths, not of pieces.
+    """
+    gaps: list[list[Filling]] = [[] for _ in range(capacity + 1)]
+    for n in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[n])
+        while left:
+            gap = next((g for g in range(n, capacity) if gaps[g]), capacity)
+            # A sequence with room for several pieces takes all of them, as its gap stays the smallest.
+            each = min(gap // n, left)
+            into = gaps[gap].pop() if gaps[gap] else Filling((), left)
+            times = min(into.times, left // each)
+            gaps[gap - each * n].append(Filling((*into.lengths, *[n] * each), times))
+            if into.lengths and times < into.times:
+                gaps[gap].append(Filling(into.lengths, into.times - times))
+            left -= times * each
+    return [filling for same in gaps for filling in same]
+
+
 def complete(counts: np.ndarray, capacity: int = CAPACITY) -> list[Filling]:
-    """Fill as few sequences as possible with ``counts[n]`` pieces of each length n."""
+    """Fill as few sequences as possible with ``counts[n]`` pieces of each length n, and never more than best fit does."""
     total = int(counts @ np.arange(len(counts)))
     least = max(-(-total // capacity), int(counts[capacity // 2 + 1:].sum()))
-    best, best_size, steps = None, None, 0
+    best, steps = best_fit(counts, capacity), 0
+    best_size = sum(filling.times for filling in best)
+    if best_size == least:
+        return best
     stack = [(counts.astype(np.int64), [], 0, 0)]
     while stack and steps < STEPS:
         left, chosen, size, waste = stack.pop()
         while True:
-            if best_size is not None and -(-(total + waste) // capacity) >= best_size:
+            if -(-(total + waste) // capacity) >= best_size:
                 break
             longest = np.flatnonzero(left)
             if not len(longest):
@@ -133,7 +158,7 @@ def complete(counts: np.ndarray, capacity: int = CAPACITY) -> list[Filling]:
             steps += 1
         if best_size == least:
             break
-    return best or []
+    return best
 
 
 def places(packing: list[Filling], capacity: int = CAPACITY) -> np.ndarray:

@@ -5,8 +5,8 @@ which no token spans, and each distinct stretch is encoded once per task and
 remembered. Most stretches take a fast route: the vocabulary as ranks, with the
 byte 0xFF, which UTF-8 never uses, as the mark of a word's end. It gives the same
 ids because every entry of the vocabulary is what its own letters merge into,
-which is checked when the file is loaded. Stretches with letters beyond U+02FF go
-through the tokenizer itself.
+which is checked when the file is loaded. Stretches with letters beyond U+02FF or with
+a special token go through the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ class Encoder(dict):
     def __init__(self, path: str, most: int = 400_000):
         super().__init__()
         self.most, self.slow = most, Tokenizer.from_file(path)
-        self.slow.encode_special_tokens = True
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"] for t in spec["added_tokens"]}
+        self.special = re.compile("|".join(re.escape(t) for t in special) or "(?!)", re.IGNORECASE)
         letters, end = _byte_of_letter(), spec["model"]["end_of_word_suffix"] or ""
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split).findall
@@ -54,7 +54,7 @@ class Encoder(dict):
         self.fast = bool(end) and all(self.piece(token) == [i] for token, i in ranks.items())
 
     def __missing__(self, stretch: str) -> bytes:
-        if not self.fast or BEYOND.search(stretch):
+        if not self.fast or BEYOND.search(stretch) or self.special.search(stretch):
             ids = self.slow.encode(stretch, add_special_tokens=False).ids
         else:
             ids = [i for word in self.words(stretch.lower()) for i in self.piece(word.encode() + END)]

@@ -59,6 +59,53 @@ def test_packing_is_gapless_and_complete(documents, prose):
         assert s["offset"].tolist() == [0, *np.cumsum(s["length"])[:-1]] and s["length"].sum() <= 2048
 
 
+def test_special_tokens_keep_their_ids(documents):
+    texts = ["<|endoftext|>", "a<|startoftext|>b <|ENDOFTEXT|> c", "end <|endoftext|>\n<|endoftext|>x", "<|endoftext"]
+    fresh, found = Tokenizer.from_file(vocabulary()), encoder(vocabulary())
+    for text in texts:
+        assert np.frombuffer(found.encode(text), dtype="<u4").tolist() == fresh.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(found.encode(texts[0]), dtype="<u4").tolist() == [49407]
+
+
+def fewest_sequences(lengths, capacity):
+    """The size of the smallest packing, by trying all, and of the one that best fit gives."""
+    lengths, best = sorted(lengths, reverse=True), [len(lengths)]
+
+    def fill(i, gaps):
+        if len(gaps) < best[0] and i == len(lengths):
+            best[0] = len(gaps)
+        elif len(gaps) < best[0]:
+            for gap in {g for g in gaps if g >= lengths[i]}:
+                rest = gaps.copy()
+                rest.remove(gap)
+                fill(i + 1, [*rest, gap - lengths[i]])
+            fill(i + 1, [*gaps, capacity - lengths[i]])
+
+    fill(0, [])
+    gaps = []
+    for n in lengths:
+        gap = min((g for g in gaps if g >= n), default=None)
+        gaps = [*gaps, capacity - n]
+        if gap is not None:
+            gaps.remove(gap)
+            gaps[-1] = gap - n
+    return best[0], len(gaps)
+
+
+def test_packing_is_never_worse_than_best_fit():
+    rng, optimal = np.random.default_rng(8), 0
+    for _ in range(300):
+        lengths = rng.integers(1, rng.choice([6, 11, 21]), rng.integers(9))
+        counts = np.bincount(lengths, minlength=21)
+        packing = complete(counts.copy(), 20)
+        placed = [n for f in packing for n in f.lengths * f.times]
+        assert sorted(placed) == sorted(lengths) and all(sum(f.lengths) <= 20 for f in packing)
+        fewest, fit = fewest_sequences(lengths.tolist(), 20)
+        assert fewest <= sum(f.times for f in packing) <= fit
+        optimal += sum(f.times for f in packing) == fewest
+    assert optimal >= 298
+
+
 def test_packing_finds_perfect_fillings():
     counts = np.zeros(11, dtype=np.int64)
     counts[[6, 4, 5, 3, 2]] = 10, 10, 4, 2, 2
