@@ -7,9 +7,13 @@ partial aggregation leaves one row per key and task to shuffle.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from equisample.session import reliable_checkpoint
+
 
 def _flag(cond) -> F.Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("long")
@@ -85,6 +89,22 @@ def assert_checks_ok(checks: DataFrame) -> None:
         raise AssertionError(f"equally sampled table failed its checks, e.g. {[r.asDict() for r in bad]}")
 
 
+class FailedChecks(UserWarning):
+    """A job has found faulty series. ``warnings.simplefilter("error", FailedChecks)`` makes such a job fail."""
+
+
+def signal_failures(report: DataFrame, ok: str = "ok") -> DataFrame:
+    """Warn with ``FailedChecks`` when any series of a report is not ok, and return the report all the same.
+
+    The report is computed once; it has one row per series.
+    """
+    report = reliable_checkpoint(report)
+    bad = report.where(~F.col(ok))
+    if count := bad.count():
+        warnings.warn(f"{count} series failed, e.g. {bad.first().asDict()}", FailedChecks, stacklevel=2)
+    return report
+
+
 def repaired_windows(series: DataFrame) -> DataFrame:
     """One row for each (id, windowStart) of an equally sampled table that holds some of them several times.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equisample.operators.audit import repaired_windows, repeated_windows, sampled_checks
+from equisample.operators.audit import repaired_windows, repeated_windows, sampled_checks, signal_failures
 from equisample.operators.audit import sampling_breaks as breaks
+from equisample.operators.publishing import publish_passing
 from equisample.operators.shape import label_midpoints
-from equisample.session import use_utc
+from equisample.plans.resampling import SECOND_MS, sensor_readings
+from equisample.session import run_folder, use_utc
 from equisample.sources.tables import read_table
 
 
@@ -22,8 +24,14 @@ def duplicate_windows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def resampled_checks(spark: SparkSession, tables: str) -> DataFrame:
-    """Per sensor: NaN values, null values and windows written twice, with an ``ok`` flag."""
-    return sampled_checks(_series(spark, tables))
+    """Per sensor: NaN values, null values and windows written twice, with an ``ok`` flag; warns if any is not ok."""
+    return signal_failures(sampled_checks(_series(spark, tables)))
+
+
+def publish_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Resample all sensors and publish the series without NaN; reports every sensor, and warns if any is held back."""
+    folder = run_folder(spark, "publish_series")
+    return signal_failures(publish_passing(sensor_readings(spark, tables, bucket_ms=SECOND_MS), folder), "published")
 
 
 def window_midpoints(spark: SparkSession, tables: str) -> DataFrame:
