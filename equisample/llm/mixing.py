@@ -141,7 +141,8 @@ def mix(docs: DataFrame) -> DataFrame:
         if not most:
             break
         block = F.pmod(F.xxhash64("doc_id", "size", F.lit(len(done))), F.col("blocks")).cast("int")
-        state = cut(state.join(blocks, "place").withColumn("block", block)
+        # Without its own shuffle, all blocks of a source would stay in the task that the join put them in.
+        state = cut(state.join(blocks, "place").withColumn("block", block).repartition("place", "block")
                     .groupBy("place", "block").applyInPandas(_decide, columns))
     decided = reduce(DataFrame.unionByName, done).withColumn("times", (F.col("whole") + F.col("p")).cast("int"))
     return decided.join(targets.select("place", "source_size", "target"), "place").select(

@@ -53,6 +53,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def _long_word(data: np.ndarray, edge: np.ndarray, start: int) -> tuple[np.ndarray, int]:
+    """The number of a word that may be longer than a chunk, and where it ends."""
+    total, at = 0, start
+    while at < len(data):
+        part = data[at:at + CHUNK]
+        gaps = np.flatnonzero(SPACE[part] | edge[at:at + len(part)])
+        gaps = gaps[gaps + at > start]  # a text may start with the word
+        part = part[:gaps[0]] if len(gaps) else part
+        total += int((LETTER[LOWER[part]] * _UP[:len(part)]).sum(dtype=np.uint64)) * pow(_BASE, at - start, 1 << 64)
+        at += len(part)
+        if len(gaps):
+            break
+    return mix(np.array([(total + (at - start) * int(ODD)) % (1 << 64)], dtype=np.uint64)), at
+
+
 def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word's number, and the index of its text, in reading order."""
     edge = np.zeros(len(data) + 1, dtype=bool)
@@ -61,10 +76,16 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     while a < len(data):
         b = min(a + CHUNK, len(data))
         if b < len(data) and not edge[b]:
-            # Cut between words; a word longer than a chunk is counted in pieces of a chunk.
+            # Cut between words.
             gaps = np.flatnonzero(SPACE[data[a:b]] | edge[a:b])
             if len(gaps) and gaps[-1] > 0:
                 b = a + int(gaps[-1])
+            else:
+                start = a + int(SPACE[data[a]])
+                number, a = _long_word(data, edge, start)
+                numbers.append(number)
+                starts.append(np.array([start]))
+                continue
         c = LOWER[data[a:b]]
         gap = SPACE[c]
         before, after = np.ones(len(c), dtype=bool), np.ones(len(c), dtype=bool)

@@ -154,3 +154,12 @@ def test_words_are_alike_across_chunks():
     assert count_words(column).tolist() == [2, 0, CHUNK // 3 + 3, 0, 3]
     sets = list(shingle_sets(column, 3))
     assert len(sets[2]) == 4 and np.isin(sets[4], sets[2]).all()
+
+
+def test_very_long_words_stay_whole():
+    """A word is the same one wherever it stands, also when it is longer than what is read at a time."""
+    long = "aB" * (3 << 19)
+    texts = [f"{long} b", f" x {long}  b", long, f"{long}c", f"a {long.lower()}\tb", None, "b"]
+    sets = list(shingle_sets(pa.array(texts), 2))
+    assert [len(s) for s in sets] == [1, 2, 1, 1, 2, 0, 1]
+    assert sets[0][0] in sets[1] and sets[0][0] in sets[4] and sets[2][0] != sets[3][0]
