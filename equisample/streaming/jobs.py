@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from equisample.operators.readings import bind_readings
+from equisample.operators.summaries import summarise
 from equisample.session import ship_package
 from equisample.sources.tables import publish, read_path, read_stream
 from equisample.streaming.processor import resample_stream
@@ -93,9 +94,11 @@ def stop_when_filled(query: StreamingQuery, sink: str, written: float, width_ms:
 
 def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str, checkpoint: str,
                  fmt: str = "parquet", trigger: str | None = "availableNow",
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None, summaries: str | None = None) -> StreamingQuery:
     """Start the ingest job: raw readings to a typed table of usable readings.
 
+    With ``summaries``, a folder, each delivery also adds its hourly summary there (see ``operators/summaries.py``).
+
     The job keeps no state beyond its progress: copies of a write arrive in
     the same commit, so they are collapsed within each micro-batch. Each batch
     of a checkpoint has its own folder, published once even if the batch is replayed
@@ -108,12 +111,15 @@ def start_ingest(spark: SparkSession, source: str, schema: StructType, sink: str
         "id", F.col("data").cast("double").alias("data"), "eventTime", "seq", "version")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
+        rows, session = batch.distinct(), batch.sparkSession
         if fmt == "delta":
             (rows.write.format(fmt).option("txnAppId", run).option("txnVersion", batch_id)
              .mode("append").save(sink))
         else:
             publish(rows, f"{sink}/run={run}/batch={batch_id}", fmt)
+            rows = session.read.format(fmt).schema(rows.schema).load(f"{sink}/run={run}/batch={batch_id}")
+        if summaries is not None:
+            publish(summarise(bind_readings(rows, keep=("eventTime",), dedupe=False)), f"{summaries}/run={run}/batch={batch_id}")
 
     w = usable.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
