@@ -16,7 +16,7 @@ from equisample.functions.time import millis_to_timestamp
 from equisample.operators.buckets import bucket_stats, link_buckets, window_mean
 from equisample.operators.readings import bind_readings
 from equisample.operators.requests import quarantine, serve_requests
-from equisample.operators.resample import resample, resample_windows
+from equisample.operators.resample import resample, resample_levels, resample_windows
 from equisample.operators.shape import overlay
 from equisample.session import use_utc
 from equisample.sources.tables import read_table
@@ -53,6 +53,11 @@ def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()
     return bind_readings(raw, keep=keep, bucket_ms=bucket_ms, dedupe=dedupe)
 
 
+def resample_dashboard_levels(spark: SparkSession, tables: str) -> DataFrame:
+    """Every sensor at one minute, ten minutes and one hour, the zoom levels of a dashboard, from one pass over the readings."""
+    return resample_levels(sensor_readings(spark, tables, bucket_ms=60_000), (60_000, 600_000, HOUR_MS))
+
+
 def resample_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Every sensor's breakpoints as one-second means, from its first to its last reading."""
     return resample(sensor_readings(spark, tables, bucket_ms=SECOND_MS), SECOND_MS)
