@@ -4,13 +4,11 @@ Archives are written and read with Spark's own text source, whose line separator
 the blank line between records. So records stream through the executors, plain
 archives are split among tasks, and any store that Spark reaches will do. A payload
 that itself contains the start of a record would be cut there; such an archive is
-recognised by the declared lengths and read again as a whole, record by record.
+recognised by the declared lengths, and its pieces are put together again in their order.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -20,7 +18,8 @@ from pyspark.sql import functions as F
 VERSION = "WARC/1.1"
 BREAK = "\r\n\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS = "file string, type string, record_id string, concurrent_to string, refers_to string, uri string, block binary"
+#: What lies between the end of one record and the header fields of the next.
+SPLIT = f"{BREAK}{VERSION}\r\n"
 
 
 def _urn(*parts: Column) -> Column:
@@ -69,53 +68,53 @@ def write_archives(pages: DataFrame, folder: str, shared_from: int = 1000, date:
      .write.option("lineSep", BREAK).option("compression", "gzip").text(folder))
 
 
-def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record of an archive, by declared lengths."""
-    if data[:2] == b"\x1f\x8b":
-        parts = []
-        while data:
-            member = zlib.decompressobj(31)
-            parts.append(member.decompress(data))
-            data = member.unused_data
-        data = b"".join(parts)
-    at = data.find(b"WARC/")
-    while at >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        head = dict(re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", data[at:end].decode("utf-8", "replace"), re.M))
-        head = {k.lower(): v for k, v in head.items()}
-        start = end + 4
-        end = start + int(head.get("content-length", 0))
-        yield head, data[start:end]
-        at = data.find(b"WARC/", end)
+def _mended(lines: DataFrame) -> DataFrame:
+    """file, all: records whose payload was cut where it holds the start of a record, put together by their declared lengths.
+
+    The pieces of an archive pass through a task in order, one record at a time.
+    """
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, record, size = None, b"", 0
+        for batch in batches:
+            done = []
+            for file, piece, whole in zip(batch["file"], batch["all"], batch["size"]):
+                if file == last and len(record) < size:
+                    record += SPLIT.encode() + piece
+                    continue
+                if last is not None:
+                    done.append((last, record))
+                last, record, size = file, piece, whole
+            yield pd.DataFrame(done, columns=["file", "all"])
+        if last is not None:
+            yield pd.DataFrame([(last, record)], columns=["file", "all"])
+
+    return (lines.repartition("file").sortWithinPartitions("file", "block", "place").select("file", "all", "size")
+            .mapInPandas(run, "file string, all binary"))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder (plain or gzip): file, type, identifiers, uri, block."""
-    lines = spark.read.option("lineSep", f"{BREAK}{VERSION}\r\n").text(folder).select(
-        F.col("_metadata.file_path").alias("file"), F.substring_index("value", BREAK, 1).alias("head"), F.col("value").cast("binary").alias("all"))
-
     def field(name: str) -> Column:
         found = F.regexp_extract("head", rf"(?im)^{name}:[ \t]*(.*?)\r?$", 1)
         return F.when(found != "", found)
 
-    start = F.octet_length("head") + len(BREAK)
-    length = F.coalesce(field("Content-Length").cast("int"), F.lit(0))
-    broken = [r[0] for r in lines.where(F.octet_length("all") < start + length).select("file").distinct().collect()]
-    records = lines.select(
+    def measured(lines: DataFrame) -> DataFrame:
+        lines = lines.withColumn("head", F.substring_index(F.col("all").cast("string"), BREAK, 1))
+        return (lines.withColumn("start", F.octet_length("head") + len(BREAK))
+                .withColumn("length", F.coalesce(field("Content-Length").cast("int"), F.lit(0))))
+
+    lines = measured(spark.read.option("lineSep", SPLIT).text(folder).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").cast("binary").alias("all")))
+    size = F.col("start") + F.col("length")
+    broken = [r[0] for r in lines.where(F.octet_length("all") < size).select("file").distinct().collect()]
+    if broken:
+        mended = _mended(lines.where(F.col("file").isin(broken)).withColumn("size", size))
+        lines = lines.where(~F.col("file").isin(broken)).select("file", "all", "head", "start", "length").unionByName(measured(mended))
+    return lines.select(
         "file", field("WARC-Type").alias("type"), field("WARC-Record-ID").alias("record_id"), field("WARC-Concurrent-To").alias("concurrent_to"),
-        field("WARC-Refers-To").alias("refers_to"), field("WARC-Target-URI").alias("uri"), F.substring("all", start + 1, length).alias("block"))
-    if not broken:
-        return records
-
-    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                for head, block in parse_archive(content):
-                    yield pd.DataFrame([[file, *(head.get(f"warc-{k}") for k in (
-                        "type", "record-id", "concurrent-to", "refers-to", "target-uri")), block]], columns=RECORDS.replace(",", "").split()[::2])
-
-    whole = spark.read.format("binaryFile").load(broken).select("path", "content").mapInPandas(parse, RECORDS)
-    return records.where(~F.col("file").isin(broken)).unionByName(whole)
+        field("WARC-Refers-To").alias("refers_to"), field("WARC-Target-URI").alias("uri"),
+        F.substring("all", F.col("start") + 1, F.col("length")).alias("block"))
 
 
 def captures(records: DataFrame) -> DataFrame:
