@@ -2,8 +2,8 @@
 
 Small transducers read a clause word by word: one for insults, one for threats,
 one for whom the clause addresses, one for negation and one for reported speech.
-Composed, they turn a clause into the heat of its insults and the setting in which
-they stand, so that "you are not an idiot" and "she called him an idiot" differ from
+Composed, they turn a clause into the heat of its insults and threats and the setting
+reached at its end, so that "you are not an idiot" and "she called him an idiot" differ from
 "you idiot". The insults (words and word beginnings) and the weight of each setting
 are learned from labelled texts.
 """
@@ -89,14 +89,18 @@ class Grammar(dict):
             clause = np.cumsum(classes == END)
             marked = np.isin(clause, clause[hot]) & (classes > 0)
             state = last = 0
+            total = 0.0  # of the clause; what stands behind its hot words counts for them too
             for c, at in zip(classes[marked].tolist(), clause[marked].tolist()):
-                state, last = (state if at == last else 0), at
+                if at != last:
+                    heat[state] += total
+                    state, last, total = 0, at, 0.0
                 state = int(self.table[state, min(c, INSULT)])
                 if c >= INSULT:
-                    heat[state] += (c - INSULT) / 20
+                    total += (c - INSULT) / 20
                     out.append((c - INSULT) / 20)
                 elif c == THREAT:
-                    heat[state] += 0.5
+                    total += 0.5
+            heat[state] += total
         top = sorted(out, reverse=True)[:2] + [0.0, 0.0]
         size = math.log1p(len(classes))
         return [*map(math.log1p, heat), top[0], top[1], math.log1p(len(out)), math.log1p(sum(out)), size, math.log1p(len(out)) * size]

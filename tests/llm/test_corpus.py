@@ -15,7 +15,7 @@ from equisample.llm.mixing import mix, mixed
 from equisample.llm.packing import complete, pack
 from equisample.llm.queries import vocabulary
 from equisample.llm.tokens import encoder
-from equisample.llm.toxicity import score_toxicity
+from equisample.llm.toxicity import SETTINGS, SWITCHES, Grammar, score_toxicity
 
 
 def test_mix_meets_the_targets(documents, prose):
@@ -123,6 +123,20 @@ def test_quality_keeps_prose_and_rejects_noise(spark, documents, prose):
     assert score_quality(docs, labels.limit(0)).where("kept").count() == docs.count()
 
 
+def test_the_setting_of_a_clause_counts_wherever_it_stands():
+    # Made-up clauses around the made-up insult "grumbel".
+    grammar = Grammar({"grumbel": 2.0})
+
+    def settings(text):
+        found = grammar.features(text)[:len(SETTINGS)]
+        return {tuple(n for n, on in zip(SWITCHES, s) if on) for s, heat in zip(SETTINGS, found) if heat > 0}
+
+    assert settings("I will kill you") == {("targeted",)} and settings("kill the process") == {()}
+    assert settings("grumbel, she said") == settings("she said grumbel") == {("targeted", "reported")}
+    assert settings("You. Grumbel! Never") == {()} and settings("a grumbel. you grumbel") == {(), ("targeted",)}
+    assert settings("") == settings("you said no") == set()
+
+
 def test_toxicity_is_learned_and_holds_for_unseen_texts(spark, documents, prose):
     # Made-up insults: any word that begins with "grum".
     toxic = {i: i % 4 == 0 for i in range(800)}
