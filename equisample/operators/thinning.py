@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisample.operators.ordered import rank_with_previous
 from equisample.session import reliable_checkpoint
 
 # Breakpoints of a key that one task puts in order.
-CHUNK_BREAKPOINTS = 1_000_000
+CHUNK_BREAKPOINTS = 10_000
+# Length of the stretches of time by which readings are spread over tasks.
+STRETCH_MS = 60_000
 
 
 def true_breakpoints(readings: DataFrame, key: str = "id", time_us: str = "t_us") -> DataFrame:
@@ -41,9 +43,12 @@ def chart_points(readings: DataFrame, columns: int = 600, key: str = "id") -> Da
     the earlier reading, then to the lower ``seq``; NaN is never lowest or highest. Input:
     bound readings with ``eventTime``. Returns ``key, seq, eventTime, v, chart_column``.
 
-    A key is grouped by chart column and reduced before the shuffle, so no task holds a whole series.
+    Readings learn the ends of their series by key and stretch of time, so no task holds a whole series.
     """
-    bounds = readings.groupBy(key).agg(F.min("t").alias("a"), F.max("t").alias("z"))
+    readings = readings.withColumn("stretch", F.floor(F.col("t") / STRETCH_MS))
+    series = Window.partitionBy(key)
+    bounds = (readings.groupBy(key, "stretch").agg(F.min("t").alias("a"), F.max("t").alias("z"))
+              .select(key, "stretch", F.min("a").over(series).alias("a"), F.max("z").over(series).alias("z")))
     column = F.expr(f"(t - a) * {int(columns)} div (z - a + 1)")
     number = ~F.isnan("v")
 
@@ -51,7 +56,7 @@ def chart_points(readings: DataFrame, columns: int = 600, key: str = "id") -> Da
         return F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)], F.struct("seq", "eventTime", "v").alias("row"))
 
     t, v, seq = F.col("t"), F.col("v"), F.col("seq")
-    chosen = (readings.join(bounds, key).groupBy(key, column.alias("chart_column"))
+    chosen = (readings.join(bounds, [key, "stretch"]).groupBy(key, column.alias("chart_column"))
               .agg(F.min(least(t, seq)).alias("first"), F.min(least(-t, seq)).alias("last"),
                    F.min(F.when(number, least(v, t, seq))).alias("lowest"), F.min(F.when(number, least(-v, t, seq))).alias("highest")))
     rows = F.array_distinct(F.array_compact(F.array("first.row", "last.row", "lowest.row", "highest.row")))
