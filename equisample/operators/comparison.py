@@ -11,6 +11,8 @@ from equisample.session import reliable_checkpoint
 
 # Windows of a group that are expanded and summarised together.
 CHUNK_WINDOWS = 60
+# Tasks that the readings of one series are spread over at most when they meet its window sizes.
+SALTS = 64
 # Values further apart than this differ.
 TOLERANCE = 0.000001
 
@@ -57,7 +59,8 @@ def reconcile(readings: DataFrame, series: DataFrame, default_ms: int = 1000) ->
         F.count_if(F.col("value").isNull()).alias("nulls"), F.count_if(F.isnan("value")).alias("nans"),
         F.min(number).alias("low"), F.max(number).alias("high")))
     sizes = written.select(*keys).distinct().withColumn("written", F.lit(True))
-    sized = (readings.join(sizes, "id", "left").withColumn("windowSize", F.coalesce("windowSize", F.lit(default_ms).cast("long")))
+    salted = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    sized = (readings.withColumn("salt", F.pmod("seq", F.lit(SALTS)).cast("int")).join(salted, ["id", "salt"], "left").withColumn("windowSize", F.coalesce("windowSize", F.lit(default_ms).cast("long")))
              .where("windowSize > 0"))
     stats = reliable_checkpoint(bucket_stats(sized, [*keys, "written"], "windowSize"))
     expected = stats.groupBy(*keys).agg(F.expr("(max(b) - min(b)) div first(windowSize) + 1").alias("expected"))
