@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equisample.llm.language_model import score_quality
+from equisample.llm.language_model import perplexities, score_quality, text_mark, train
 from equisample.llm.mixing import mix, mixed
 from equisample.llm.packing import complete, pack
 from equisample.llm.queries import vocabulary
@@ -123,6 +124,50 @@ def test_quality_keeps_prose_and_rejects_noise(spark, documents, prose):
     assert score_quality(docs, labels.limit(0)).where("kept").count() == docs.count()
 
 
+def kneser_ney(texts, off):
+    """A function that gives a text's perplexity, worked out pair by pair from all ``texts``."""
+    def steps(text):
+        found = ["#", *text.lower().split(), "#"]
+        return list(zip(found, found[1:]))
+
+    pairs = Counter(p for t in texts for p in steps(t))
+    below = Counter(w for _, w in pairs)
+    taken = {n: off[min(n, 3) - 1] for n in [*pairs.values(), *below.values()]}
+    unknown = sum(taken[n] for n in below.values()) / len(pairs) / (len(below) + 1)
+
+    def p(v, w):
+        low = (below[w] - taken[below[w]]) / len(pairs) + unknown if w in below else unknown
+        after = [n for (a, _), n in pairs.items() if a == v]
+        rest = sum(taken[n] for n in after) / sum(after) if after else 1.0
+        seen = (pairs[v, w] - taken[pairs[v, w]]) / sum(after) if (v, w) in pairs else 0.0
+        return unknown if v == w and not seen else seen + rest * low
+
+    return lambda text: np.exp(-np.mean([np.log(p(v, w)) for v, w in steps(text)]))
+
+
+@pytest.mark.parametrize("frequent", [0, 12, 1 << 18])
+def test_perplexity_is_that_of_a_word_model(spark, documents, frequent):
+    texts = ["The ash and the elm", "the ash is old", "an elm is an elm", "so so old"]
+    others = ["the elm is old", "so so", "ash ash ash", "Ясень и вяз", "the the yew", "old", texts[0]]
+    docs = documents(list(enumerate([*others, others[1], "", None])))
+    terms, unknown = train(documents(list(enumerate(texts))))
+    got = {r.mark: r.perplexity for r in perplexities(docs, terms, unknown, frequent).collect()}
+    expected = kneser_ney(texts, [0.5, 0.75, 0.9])
+    marks = {r.text: r.mark for r in docs.select("text", text_mark().alias("mark")).collect()}
+    assert len(got) == len(others)
+    for text in others:
+        assert got[marks[text]] == pytest.approx(expected(text), rel=1e-5), text
+
+
+def test_quality_rejects_repeated_words_and_foreign_noise(spark, documents, prose):
+    clean = [(i, prose(60, i)) for i in range(400)]
+    # Made-up noise: one known word over and over, and Cyrillic letters in a random order.
+    noise = [(1000, "fir7 " * 50), (1001, " ".join(prose(60, 1).translate({97 + i: 1072 + i for i in range(26)}).split()))]
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in clean[:300]], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in score_quality(documents(clean + noise), labels).collect()}
+    assert not kept[1000] and not kept[1001] and sum(kept.values()) >= 385
+
+
 def test_the_setting_of_a_clause_counts_wherever_it_stands():
     # Made-up clauses around the made-up insult "grumbel".
     grammar = Grammar({"grumbel": 2.0})
