@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from equisample.llm.language_model import perplexities, score_quality, text_mark, train
+from equisample.llm.language_model import perplexities, score_quality, text_mark, train, without_low_quality
 from equisample.llm.mixing import mix, mixed
 from equisample.llm.packing import complete, pack
 from equisample.llm.queries import vocabulary
@@ -168,6 +168,17 @@ def test_quality_rejects_repeated_words_and_foreign_noise(spark, documents, pros
     assert not kept[1000] and not kept[1001] and sum(kept.values()) >= 385
 
 
+def test_low_quality_rows_go_whole(spark, documents, prose):
+    rows = [(i, prose(60, i)) for i in range(300)]
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in rows[:250]], "doc_id long, quality int, toxic int")
+    # Made-up noise under ids that are null or taken, and a text without words.
+    docs = documents([*rows, (None, "fir7 " * 50), (299, "fir7 " * 50), rows[3], (None, None)])
+    kept = without_low_quality(docs, labels)
+    texts = Counter(r.text for r in kept.collect())
+    assert kept.columns == docs.columns and "fir7 " * 50 not in texts and texts[rows[3][1]] == 2 and texts[None] == 1
+    assert kept.count() == score_quality(docs, labels).where("kept").count()
+
+
 def test_the_setting_of_a_clause_counts_wherever_it_stands():
     # Made-up clauses around the made-up insult "grumbel".
     grammar = Grammar({"grumbel": 2.0})
