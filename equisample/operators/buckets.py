@@ -17,7 +17,9 @@ Scale notes
   bucket before the shuffle.
 * ``link_buckets`` never puts all buckets of a key into one task. It partitions
   by ``(key, time chunk)``, links buckets inside each chunk with ``lag``/``lead``,
-  and bridges chunks through one summary row per chunk.
+  and links chunks through the first and last bucket of each.
+* Readings bound with ``stretches`` are shuffled once, by key and chunk. Their buckets are
+  made, linked and expanded where they are; only the first and last ones of a chunk move again.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equisample.functions.time import bucket_start
-from equisample.operators.readings import bucket_column
-from equisample.session import reliable_checkpoint
+from equisample.operators.readings import STRETCH, bucket_column
+from equisample.session import reliable_checkpoint, task_slots
 
 # Buckets per chunk when linking buckets across a key's time line.
 CHUNK_WINDOWS = 4096
@@ -73,7 +75,7 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
     Columns: ``keys..., b, n, total, last_v, last_t`` and ``last_<c>`` for each
     column ``c`` in ``carry``, all taken from the bucket's latest reading (largest ``t``, then
     smallest ``seq``; with ``tie_on_value`` then smallest ``v``). When the width
-    varies per row, name its column among ``keys``.
+    varies per row, name its column among ``keys``. The stretch of readings that have one is kept.
     """
     w = width_col(width_ms)
     if tie_on_value:
@@ -87,7 +89,8 @@ def bucket_stats(readings: DataFrame, keys: Sequence[str], width_ms: int | str |
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"),
             F.max_by("v", "_ord").alias("last_v"), F.max("t").alias("last_t")]
     aggs += [F.max_by(c, "_ord").alias(f"last_{c}") for c in carry if c not in ("t", "v")]
-    return df.groupBy(*keys, "b").agg(*aggs)
+    stretch = [STRETCH] if known and STRETCH in readings.columns else []
+    return df.groupBy(*keys, *stretch, "b").agg(*aggs)
 
 
 def link_buckets(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Column,
@@ -99,40 +102,32 @@ def link_buckets(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Co
     key's first bucket) for every ``f`` in ``fields``, and ``next_b`` (null for the
     key's last bucket).
 
-    The buckets feed both the in-chunk window and the chunk summaries. The
-    optimizer plans the two branches differently, so their shuffles cannot be
-    shared; with ``materialize`` the buckets are checkpointed once instead of
-    being recomputed from the input in each branch.
+    Only the first and last bucket of a chunk have neighbours in other chunks. They are linked
+    apart, so no other bucket is shuffled again. With ``materialize`` the buckets are
+    checkpointed once they are linked inside their chunks, instead of being computed for both parts.
     """
-    w = width_col(width_ms)
-    keys = list(keys)
+    keys, columns = list(keys), [c for c in stats.columns if c != STRETCH]
+    if STRETCH not in stats.columns:
+        stats = in_stretches(stats, keys, width_ms, chunk_windows)
+    inner = Window.partitionBy(*keys, STRETCH).orderBy("b")
+    linked = stats.select(*columns, *[F.lag(f).over(inner).alias(f"prev_{f}") for f in fields],
+                          F.lead("b").over(inner).alias("next_b"), F.lag("b").over(inner).isNull().alias("_first"))
     if materialize and not stats.isStreaming:
-        stats = reliable_checkpoint(stats)
-    base = stats.withColumn("_chunk", F.floor(F.col("b") / (w * F.lit(int(chunk_windows)))).cast("long"))
-    inner = Window.partitionBy(*keys, "_chunk").orderBy("b")
-    s = base.select("*",
-                 F.lag("b").over(inner).alias("_in_prev_b"),
-                 *[F.lag(f).over(inner).alias(f"_in_prev_{f}") for f in fields],
-                 F.lead("b").over(inner).alias("_in_next_b"))
-    # Summaries group on the same (key, chunk) partitioning as the window, so the
-    # shuffle of the occupied buckets is shared.
-    summ = base.groupBy(*keys, "_chunk").agg(
-        F.min("b").alias("_c_first_b"),
-        *[F.max_by(f, "b").alias(f"_c_last_{f}") for f in fields])
-    outer = Window.partitionBy(*keys).orderBy("_chunk")
-    summ = summ.select(*keys, "_chunk",
-                       *[F.lag(f"_c_last_{f}").over(outer).alias(f"_ch_prev_{f}") for f in fields],
-                       F.lead("_c_first_b").over(outer).alias("_ch_next_b"))
-    j = s.join(summ, [*keys, "_chunk"], "inner")
-    first_in_chunk = F.col("_in_prev_b").isNull()
-    last_in_chunk = F.col("_in_next_b").isNull()
-    out = [F.col(c) for c in stats.columns]
-    for f in fields:
-        # The first bucket of a chunk takes its carry from the previous chunk.
-        out.append(F.when(first_in_chunk, F.col(f"_ch_prev_{f}"))
-                   .otherwise(F.col(f"_in_prev_{f}")).alias(f"prev_{f}"))
-    out.append(F.when(last_in_chunk, F.col("_ch_next_b")).otherwise(F.col("_in_next_b")).alias("next_b"))
-    return j.select(*out)
+        linked = reliable_checkpoint(linked)
+    at_end = F.col("_first") | F.col("next_b").isNull()
+    # Before the first bucket of a chunk comes the last one of the chunk before.
+    outer = Window.partitionBy(*keys).orderBy("b")
+    ends = linked.where(at_end).select(
+        *columns, *[F.when(F.col("_first"), F.lag(f).over(outer)).otherwise(F.col(f"prev_{f}")).alias(f"prev_{f}") for f in fields],
+        F.coalesce("next_b", F.lead("b").over(outer)).alias("next_b"))
+    return linked.where(~at_end).drop("_first").unionByName(spread(ends, *keys, "b"))
+
+
+def in_stretches(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Column,
+                 chunk_windows: int = CHUNK_WINDOWS) -> DataFrame:
+    """Buckets shuffled by key and time chunk, which ``link_buckets`` and ``latest_so_far`` then use as they are."""
+    chunk = F.floor(F.col("b") / (width_col(width_ms) * F.lit(int(chunk_windows)))).cast("long")
+    return spread(stats.withColumn(STRETCH, chunk), *keys, STRETCH)
 
 
 def latest_so_far(stats: DataFrame, keys: Sequence[str], width_ms: int | str | Column,
@@ -142,16 +137,15 @@ def latest_so_far(stats: DataFrame, keys: Sequence[str], width_ms: int | str | C
     Needed where a bucket can hold readings from before its own window. A running
     maximum over (``last_t``, ``last_seq``) inside each time chunk, with one summary row per chunk.
     """
-    keys = list(keys)
-    chunk = F.floor(F.col("b") / (width_col(width_ms) * F.lit(int(chunk_windows)))).cast("long")
-    latest = F.struct("last_t", (-F.col("last_seq")).alias("s"), "last_v")
-    base = stats.withColumn("_chunk", chunk).withColumn("_latest", latest)
-    inner = Window.partitionBy(*keys, "_chunk").orderBy("b")
-    outer = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = (base.groupBy(*keys, "_chunk").agg(F.max("_latest").alias("_m"))
-              .select(*keys, "_chunk", F.max("_m").over(outer).alias("_before")))
-    running = base.withColumn("_latest", F.max("_latest").over(inner)).join(before, [*keys, "_chunk"])
-    return running.withColumn("last_v", F.greatest("_latest", "_before")["last_v"]).select(*stats.columns)
+    chunk = [*keys, STRETCH]
+    base = stats if STRETCH in stats.columns else in_stretches(stats, keys, width_ms, chunk_windows)
+    base = base.withColumn("_latest", F.struct("last_t", (-F.col("last_seq")).alias("s"), "last_v"))
+    inner = Window.partitionBy(*chunk).orderBy("b")
+    outer = Window.partitionBy(*keys).orderBy(STRETCH).rowsBetween(Window.unboundedPreceding, -1)
+    before = (base.groupBy(*chunk).agg(F.max("_latest").alias("_m"))
+              .select(*chunk, F.max("_m").over(outer).alias("_before")))
+    running = base.withColumn("_latest", F.max("_latest").over(inner)).join(before, chunk)
+    return running.withColumn("last_v", F.greatest("_latest", "_before")["last_v"]).select(*[c for c in stats.columns if c != STRETCH], STRETCH)
 
 
 def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int | Column | None = None,
@@ -166,11 +160,10 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
     ``end`` a key stops at its last occupied bucket.
 
     Adds ``window_start`` (epoch ms) and ``at_bucket`` (true for window ``b``).
-    Each bucket's range is cut into pieces of ``chunk_windows`` windows, and the
-    pieces, about one per bucket, are hash-partitioned on the whole row
-    before expansion, so that series with the same window starts do not meet in one task: a long gap is generated by many tasks, and output
-    generation keeps full parallelism even when the shuffled buckets are few.
-    No array grows with the length of a gap.
+    Buckets are expanded where they are, which ``link_buckets`` has spread over all tasks.
+    Only a range of more than ``chunk_windows`` windows is cut into pieces of that many, which
+    are hash-partitioned on the whole row first: a long gap is generated by many tasks,
+    and no array grows with its length.
     """
     w = width_col(width_ms)
     lo = F.col("b") if start is None else F.greatest(F.col("b"), _as_col(start))
@@ -180,22 +173,17 @@ def expand_windows(linked: DataFrame, width_ms: int | str | Column, start: int |
         e = _as_col(end)
         hi = F.least(F.coalesce(F.col("next_b") - w, e), e)
     step = w * F.lit(int(chunk_windows))
-    df = linked.select("*", F.explode(F.when(hi >= lo, F.sequence(lo, hi, step))).alias("_piece"), hi.alias("_hi"))
-    df = spread(df, *linked.columns, "_piece")
-    piece = F.sequence(F.col("_piece"), F.least(F.col("_piece") + step - w, F.col("_hi")), w)
-    df = df.select("*", F.explode(piece).alias("window_start")).drop("_piece", "_hi")
-    return df.withColumn("at_bucket", F.col("window_start") == F.col("b"))
+    found = linked.withColumn("_lo", lo).withColumn("_hi", hi)
+    is_long = F.col("_hi") - F.col("_lo") >= step
+    short = found.where((F.col("_hi") >= F.col("_lo")) & ~is_long).withColumn("window_start", F.explode(F.sequence("_lo", "_hi", w)))
+    pieces = spread(found.where(is_long).withColumn("_lo", F.explode(F.sequence("_lo", "_hi", step))), *linked.columns, "_lo")
+    long = pieces.withColumn("window_start", F.explode(F.sequence("_lo", F.least(F.col("_lo") + step - w, "_hi"), w)))
+    return short.unionByName(long).drop("_lo", "_hi").withColumn("at_bucket", F.col("window_start") == F.col("b"))
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` over the configured shuffle partitions, or all task slots if these are more.
-
-    An explicit partition count keeps adaptive execution from coalescing a
-    small input whose rows each generate much output.
-    """
-    spark = df.sparkSession
-    n = max(int(spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    return df.repartition(n, *[F.col(c) for c in cols])
+    """Hash-partition ``df`` on ``cols`` over all task slots (see ``task_slots``)."""
+    return df.repartition(task_slots(df.sparkSession), *[F.col(c) for c in cols])
 
 
 def _as_col(x: int | Column) -> Column:

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from equisample.functions.time import as_instant, bucket_start, epoch_millis
 
+#: Start of the stretch of time in which a reading lies; see ``bind_readings``.
+STRETCH = "_stretch"
+#: Buckets in a stretch. Its readings meet in one task, so a hot sensor is spread over as many tasks as it has stretches.
+STRETCH_WINDOWS = 512
+
 
 def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType
@@ -40,7 +45,8 @@ def bucket_column(width_ms: int) -> str:
 
 def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "eventTime",
                   value: str = "data", seq: str | None = "seq", keep: Sequence[str] = (),
-                  dedupe: bool = True, bucket_ms: int | None = None) -> DataFrame:
+                  dedupe: bool = True, bucket_ms: int | None = None, stretches: bool = False,
+                  tasks: int | None = None) -> DataFrame:
     """Usable readings of a raw table.
 
     Drops rows whose value, time or key is null, keeps one row per ``seq`` when
@@ -51,7 +57,10 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
     distribution, so a hot sensor does not land in one task. With ``bucket_ms`` it
     shuffles on the keys and the bucket of that width instead, which copies share,
     and adds the bucket's start as a column that ``bucket_stats`` uses: aggregating
-    to such buckets then needs no second shuffle.
+    to such buckets then needs no second shuffle. With ``stretches`` it shuffles on the keys
+    and the stretch of ``STRETCH_WINDOWS`` buckets, which is kept as a column too: then
+    linking the buckets needs no further shuffle either. ``tasks`` is the number of its partitions,
+    if Spark is not to choose it.
     """
     cond = F.col(value).isNotNull() & F.col(time).isNotNull()
     for k in keys:
@@ -63,13 +72,17 @@ def bind_readings(raw: DataFrame, keys: Sequence[str] = ("id",), time: str = "ev
         bucket = [bucket_column(bucket_ms)]
         df = df.withColumn(bucket[0], bucket_start(epoch_millis(F.col(time), _dtype(raw, time)),
                                                    F.lit(int(bucket_ms)).cast("long")))
+        if stretches:
+            df = df.withColumn(STRETCH, bucket_start(F.col(bucket[0]), F.lit(int(bucket_ms) * STRETCH_WINDOWS).cast("long")))
+            bucket.append(STRETCH)
     if dedupe and seq:
         # Rows that share a seq are whole-row copies, so a distinct over the
         # kept columns is the de-duplication; unlike dropDuplicates it groups
         # on keys only and runs as a hash aggregate. Hash-partitioning on some of
         # its columns satisfies the distinct's distribution, so the aggregate runs
         # after the one shuffle, in parallel, instead of in the scan tasks.
-        df = df.repartition(*([*keys, *bucket] if bucket else [seq])).distinct()
+        by = [*keys, STRETCH] if stretches else [*keys, *bucket] if bucket else [seq]
+        df = df.repartition(*([tasks] if tasks else []), *by).distinct()
     tdt = _dtype(raw, time)
     out: list[Column] = [F.col(k) for k in keys]
     out.append(epoch_millis(F.col(time), tdt).alias("t"))

@@ -41,7 +41,7 @@ def grid_align(spark: SparkSession, tables: str, grid_start_ms: int = RANGE_STAR
 
 def carry_asof(spark: SparkSession, tables: str) -> DataFrame:
     """For every one-second window of every sensor, the latest reading strictly before it."""
-    r = sensor_readings(spark, tables, keep=("eventTime",))
+    r = sensor_readings(spark, tables, keep=("eventTime",), bucket_ms=SECOND_MS, stretches=True)
     c = window_carries(r, ["id"], SECOND_MS, carry=("eventTime", "v", "seq"))
     return c.select("id", millis_to_timestamp("window_start").alias("windowStart"),
                     F.col("carry_eventTime").alias("carry_time"), F.col("carry_v").alias("carry_data"),

@@ -18,7 +18,7 @@ from equisample.operators.readings import bind_readings
 from equisample.operators.requests import quarantine, serve_requests
 from equisample.operators.resample import resample, resample_levels, resample_windows
 from equisample.operators.shape import overlay
-from equisample.session import use_utc
+from equisample.session import task_slots, use_utc
 from equisample.sources.tables import read_table
 
 SECOND_MS = 1000
@@ -37,11 +37,12 @@ RANGE_END_MS = utc_ms(2026, 2, 2, 9)
 
 def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = (),
                     from_ms: int | None = None, before_ms: int | None = None, bucket_ms: int | None = None,
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, stretches: bool = False) -> DataFrame:
     """Usable readings of the ``readings`` table, one per write.
 
     With ``from_ms`` and ``before_ms``, only readings with ``from_ms <= t < before_ms``; the
-    conditions are put on the stored event time, where they reach the Parquet scan.
+    conditions are put on the stored event time, where they reach the Parquet scan. Use
+    ``stretches`` (see ``bind_readings``) where the readings become linked buckets of ``bucket_ms``.
     """
     use_utc(spark)
     raw = read_table(spark, tables, "readings")
@@ -50,7 +51,8 @@ def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()
         raw = raw.where(F.col("eventTime") < F.timestamp_millis(F.lit(int(before_ms))))
     if from_ms is not None:
         raw = raw.where(F.col("eventTime") >= F.timestamp_millis(F.lit(int(from_ms))))
-    return bind_readings(raw, keep=keep, bucket_ms=bucket_ms, dedupe=dedupe)
+    return bind_readings(raw, keep=keep, bucket_ms=bucket_ms, dedupe=dedupe, stretches=stretches,
+                         tasks=task_slots(spark) if stretches else None)
 
 
 def resample_dashboard_levels(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +62,7 @@ def resample_dashboard_levels(spark: SparkSession, tables: str) -> DataFrame:
 
 def resample_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Every sensor's breakpoints as one-second means, from its first to its last reading."""
-    return resample(sensor_readings(spark, tables, bucket_ms=SECOND_MS), SECOND_MS)
+    return resample(sensor_readings(spark, tables, bucket_ms=SECOND_MS, stretches=True), SECOND_MS)
 
 
 def resample_hourly(spark: SparkSession, tables: str) -> DataFrame:
