@@ -36,12 +36,14 @@ def prior_max_time(readings: DataFrame, version: str = "version", block: int = V
 
 
 def flag_late(readings: DataFrame, lateness_ms: int = 60_000, version: str = "version",
-              earlier: int | Column | None = None) -> DataFrame:
+              earlier: int | Column | None = None, prior: DataFrame | None = None) -> DataFrame:
     """Adds ``watermark`` (prior maximum minus lateness, null for the first version) and ``late``.
 
     ``earlier`` is the largest reading time of versions that came before ``readings``, or a column that gives it for each version.
+    ``prior`` is the result of ``prior_max_time`` where it is written already: its size is known then, and
+    Spark need not shuffle the readings to join a short table.
     """
-    pm = prior_max_time(readings, version)
+    pm = prior_max_time(readings, version) if prior is None else prior
     if earlier is not None:
         known = earlier if isinstance(earlier, Column) else F.lit(int(earlier))
         pm = pm.withColumn("prior_max_t", F.greatest("prior_max_t", known.cast("long")))

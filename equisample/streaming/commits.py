@@ -44,10 +44,10 @@ from pyspark.sql.types import StructType
 
 from equisample.functions.time import bucket_start, millis_to_timestamp
 from equisample.operators.buckets import (
-    bucket_stats, expand_windows, latest_key, latest_so_far, link_buckets, window_mean,
+    bucket_stats, expand_windows, in_stretches, latest_key, latest_so_far, link_buckets, window_mean,
 )
-from equisample.operators.lateness import flag_late
-from equisample.operators.readings import bind_readings, bucket_column
+from equisample.operators.lateness import flag_late, prior_max_time
+from equisample.operators.readings import STRETCH, bind_readings, bucket_column
 from equisample.sources.tables import path_exists, publish, read_path, read_stream, remove
 
 STATE = ["id", "b", "n", "total", "last_v", "last_t", "last_seq"]
@@ -88,7 +88,8 @@ def read_up_to(batch: DataFrame, before: dict | None) -> dict:
 def merged(buckets: DataFrame) -> DataFrame:
     """One row per sensor and bucket; ``fresh`` marks those with a reading of this micro-batch."""
     both = buckets.withColumn("_ord", latest_key("last_t", "last_seq"))
-    return both.groupBy("id", "b").agg(
+    stretch = [STRETCH] if STRETCH in buckets.columns else []
+    return both.groupBy("id", *stretch, "b").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"), F.max_by("last_v", "_ord").alias("last_v"),
         F.max("last_t").alias("last_t"), F.max_by("last_seq", "_ord").alias("last_seq"), F.max("fresh").alias("fresh"))
 
@@ -109,27 +110,36 @@ def open_buckets(state: DataFrame, written: int | None, retire_ms: int | None =
 
 
 def late_as_carry(readings: DataFrame, width_ms: int) -> DataFrame:
-    """Buckets of flagged readings; those whose window is written lie, as mere carry, just before the first open one."""
+    """Buckets of flagged readings; those whose window is written lie, as mere carry, just before the first open one.
+
+    Such carry from several stretches of time comes as several rows, which ``merged`` makes one.
+    """
     bucket = F.col(bucket_column(width_ms))
     first_open = F.col("watermark") - F.pmod("watermark", F.lit(width_ms))
     late = F.coalesce(bucket < first_open, F.lit(False))
-    placed = readings.withColumn("late", late).withColumn(
+    placed = readings.drop(STRETCH).withColumn("late", late).withColumn(
         bucket_column(width_ms), F.when(F.col("late"), first_open - width_ms).otherwise(bucket))
     stats = bucket_stats(placed, ["id", "late"], width_ms, carry=["seq"])
     return (stats.withColumn("n", F.when(F.col("late"), 0).otherwise(F.col("n")))
             .withColumn("total", F.when(F.col("late"), 0.0).otherwise(F.col("total"))))
 
 
-def new_buckets(batch: DataFrame, before: dict | None, width_ms: int, lateness_ms: int, late_carry: bool = False) -> DataFrame:
-    """The raw readings of ``batch`` by sensor and bucket, without late ones unless these can be carry."""
+def new_buckets(batch: DataFrame, before: dict | None, width_ms: int, lateness_ms: int, late_carry: bool = False,
+                prior: DataFrame | None = None) -> DataFrame:
+    """The raw readings of ``batch`` by sensor and bucket, without late ones unless these can be carry.
+
+    ``prior`` is as for ``flag_late``.
+    """
     earlier = None
     if before and before["newest"] is not None:
         # More rows of a commit that has begun are measured against the commits before it.
         earlier = F.when(F.col("version") <= before["newest"], F.lit(before["settled"])).otherwise(F.lit(before["largest"]))
-    readings = flag_late(bind_readings(batch, keep=("version",), bucket_ms=width_ms), lateness_ms, earlier=earlier)
+    readings = flag_late(bind_readings(batch, keep=("version",), bucket_ms=width_ms, stretches=True), lateness_ms,
+                         earlier=earlier, prior=prior)
     new = (late_as_carry(readings, width_ms) if late_carry
            else bucket_stats(readings.where(~F.col("late")), ["id"], width_ms, carry=["seq"]))
-    return new.select(*STATE)
+    # Sorted rows take far less room, here and in the shuffle of whoever reads them.
+    return new.select(*STATE).sortWithinPartitions("id", "b")
 
 
 def closed_windows(state: DataFrame, start: int | None, end: int | None, width_ms: int, call: int,
@@ -197,14 +207,20 @@ def start_commit_processor(spark: SparkSession, source: str, schema: StructType,
         before = session.read.parquet(f"{checkpoint}/state/progress/{n - 1}").first().asDict() if n else None
         written = before and before["written"]
 
-        new = stored(session, "changes", n, lambda: new_buckets(batch, before, width_ms, lateness_ms, late_carry), whole + COMPACT)
+        def changes() -> DataFrame:
+            # Copies of a reading do not change the largest time of a commit.
+            times = bind_readings(batch, keep=("version",), dedupe=False)
+            prior = stored(session, "times", n, lambda: prior_max_time(times), n)
+            return new_buckets(batch, before, width_ms, lateness_ms, late_carry, prior)
+
+        new = stored(session, "changes", n, changes, whole + COMPACT)
         old = [f"{checkpoint}/state/changes/{k}" for k in range(whole + 1, n)]
         old += [f"{checkpoint}/state/buckets/{whole}"] if whole >= 0 else []
         state = new.withColumn("fresh", F.lit(True))
         if old:
             state = state.unionByName(session.read.schema(new.schema).parquet(*old).withColumn("fresh", F.lit(False)))
         if old or late_carry:
-            state = open_buckets(merged(state), written, retire_ms)
+            state = open_buckets(merged(in_stretches(state, ["id"], width_ms)), written, retire_ms)
 
         now = read_up_to(batch, before)
         complete = newest is not None and now["newest"] == newest and now["newest_rows"] >= newest_rows
