@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from equisample.functions.time import millis_to_timestamp
 from equisample.operators.asof import latest_before
-from equisample.operators.buckets import CHUNK_WINDOWS, bucket_stats, expand_windows, link_buckets, window_mean
-from equisample.operators.lateness import final_frontier, flag_late
-from equisample.operators.readings import bucket_column
+from equisample.operators.buckets import CHUNK_WINDOWS, bucket_stats, expand_windows, link_buckets, spread, window_mean
+from equisample.operators.lateness import final_frontier, flag_late, prior_max_time
+from equisample.operators.readings import STRETCH, bucket_column
 from equisample.plans.resampling import SECOND_MS, sensor_readings
 from equisample.session import reliable_checkpoint, run_folder, use_utc
 from equisample.sources.tables import read_path, stream_source, table_schema
@@ -33,10 +33,13 @@ from equisample.streaming.commits import start_commit_processor
 LATENESS_MS = 60_000
 
 
-def versioned_readings(spark: SparkSession, tables: str, lateness_ms: int = LATENESS_MS) -> DataFrame:
-    """Usable readings with their commit's watermark and a ``late`` flag."""
-    r = sensor_readings(spark, tables, keep=("eventTime", "version"))
-    return flag_late(r, lateness_ms)
+def versioned_readings(spark: SparkSession, tables: str, lateness_ms: int = LATENESS_MS, stretches: bool = False) -> DataFrame:
+    """Usable readings with their commit's watermark and a ``late`` flag; ``stretches`` is as for ``sensor_readings``."""
+    r = sensor_readings(spark, tables, keep=("eventTime", "version"), bucket_ms=SECOND_MS if stretches else None, stretches=stretches)
+    # Copies of a reading do not change the largest time of a commit.
+    path = run_folder(spark, "commit_times")
+    prior_max_time(sensor_readings(spark, tables, keep=("version",), dedupe=False)).write.parquet(path)
+    return flag_late(r, lateness_ms, prior=spark.read.parquet(path))
 
 
 def _split_at_frontier(readings: DataFrame, width_ms: int, lateness_ms: int, before: bool, info: str) -> DataFrame:
@@ -127,8 +130,9 @@ def restate_late_windows(spark: SparkSession, tables: str) -> DataFrame:
     Only buckets touched by a late reading are expanded, and the old values are
     looked up as of each window, so the processor's whole output is not rebuilt.
     """
-    r = reliable_checkpoint(flag_late(sensor_readings(spark, tables, keep=("version",)), LATENESS_MS)
-                            .select("id", "t", "v", "seq", "late"))
+    r = versioned_readings(spark, tables, stretches=True).select("id", "t", "v", "seq", "late", STRETCH, bucket_column(SECOND_MS))
+    # Sorted rows take far less room in the shuffle, and buckets are made and linked where it takes them.
+    r = spread(reliable_checkpoint(r.sortWithinPartitions("id", "t")), "id", STRETCH)
     on_time = r.where(~F.col("late"))
     f = final_frontier(on_time, LATENESS_MS, SECOND_MS)
     series = r.groupBy("id").agg(F.every("late").alias("only_late"), F.max("t").alias("end_t"))
