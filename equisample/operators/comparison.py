@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equisample.functions.time import millis_to_timestamp
+from equisample.operators.asof import latest_before
 from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets, spread, window_mean
+from equisample.operators.readings import STRETCH_WINDOWS
 from equisample.session import reliable_checkpoint
 
 # Windows of a group that are expanded and summarised together.
@@ -50,8 +52,8 @@ def reconcile(readings: DataFrame, series: DataFrame, default_ms: int = 1000) ->
     and ``differing``, and the ``largest_difference`` between two numbers. A window written several
     times counts once, and differs if any of its values does.
 
-    How many windows are expected follows from the first and last reading; only series
-    that were written are resampled.
+    How many windows are expected follows from the first and last reading. Of the expected windows
+    only those that were written are made, each from the latest bucket up to it.
     """
     keys = ["id", "windowSize"]
     number = F.when(~F.isnan("value"), F.col("value"))
@@ -62,11 +64,20 @@ def reconcile(readings: DataFrame, series: DataFrame, default_ms: int = 1000) ->
     salted = sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     sized = (readings.withColumn("salt", F.pmod("seq", F.lit(SALTS)).cast("int")).join(salted, ["id", "salt"], "left").withColumn("windowSize", F.coalesce("windowSize", F.lit(default_ms).cast("long")))
              .where("windowSize > 0"))
-    stats = reliable_checkpoint(bucket_stats(sized, [*keys, "written"], "windowSize"))
+    # Sorted rows take far less room in the shuffles to come.
+    stats = reliable_checkpoint(bucket_stats(sized, [*keys, "written"], "windowSize").sortWithinPartitions(*keys, "b"))
     expected = stats.groupBy(*keys).agg(F.expr("(max(b) - min(b)) div first(windowSize) + 1").alias("expected"))
-    windows = expand_windows(link_buckets(stats.where("written"), keys, "windowSize", materialize=False), "windowSize")
-    value = F.when(F.col("at_bucket"), window_mean()).otherwise(F.col("last_v"))
-    both = written.join(windows.select(*keys, (F.col("window_start") * 1000).alias("at"), value.alias("value")), [*keys, "at"], "left")
+    size = F.when(F.col("windowSize") > 0, F.col("windowSize"))
+    linked = link_buckets(stats.where("written").drop("written"), keys, "windowSize").select(
+        *keys, (F.col("b") * 1000).alias("at"), "b", "next_b", "last_v", window_mean().alias("mean"))
+    found = latest_before(linked, written, keys, "at", ["b", "next_b", "last_v", "mean"], size * 1000 * STRETCH_WINDOWS, strict=False)
+    # No window is expected off the grid, or after the last bucket of its series.
+    expected_here = (F.pmod("at", size * 1000) == 0) & (F.col("next_b").isNotNull() | (F.col("at") == F.col("b") * 1000))
+    at = F.floor(F.col("at") / 1000).cast("long")
+    windows = expand_windows(found.where(expected_here), "windowSize", start=at, end=at)
+    value = F.when(F.col("at_bucket"), F.col("mean")).otherwise(F.col("last_v"))
+    both = (windows.select(*written.columns, value.alias("value"))
+            .unionByName(found.where(~F.coalesce(expected_here, F.lit(False))).select(*written.columns, F.lit(None).cast("double").alias("value"))))
     apart = F.when(~F.isnan("value"), F.greatest(F.abs(F.col("low") - F.col("value")), F.abs(F.col("high") - F.col("value"))))
     differs = ((F.col("nulls") > 0) | F.when(F.isnan("value"), F.col("low").isNotNull()).otherwise(F.col("nans") > 0)
                | F.coalesce(apart > TOLERANCE, F.lit(False)))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets
+from equisample.operators.comparison import reconcile
 from equisample.operators.readings import bind_readings
 
 
@@ -35,3 +36,14 @@ def test_only_long_gaps_are_shuffled_to_be_filled(spark, capsys):
     first, last, n, different = windows.where("id = 's0'").agg(
         F.min("window_start"), F.max("window_start"), F.count("*"), F.count_distinct("window_start")).first()
     assert n == different == (last - first) // 1000 + 1
+
+
+def test_reconcile_makes_only_written_windows(spark):
+    bound = bind_readings(readings(spark))
+    written = spark.createDataFrame([("s0", 1000, 0, 0.0), ("s0", 1000, 500, 0.0), ("s0", 1000, 10**9, 0.0), ("s1", 0, 0, 0.0)],
+                                    "id string, windowSize long, at long, value double")
+    got = {(r.id, r.windowSize): r for r in reconcile(bound, written.select(
+        "id", "windowSize", F.timestamp_millis("at").alias("windowStart"), "value")).collect()}
+    row = got["s0", 1000]
+    assert (row.unexpected, row.missing) == (2, row.expected - 1)
+    assert (got["s1", 0].expected, got["s1", 0].unexpected) == (0, 1)
