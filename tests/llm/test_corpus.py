@@ -124,35 +124,38 @@ def test_quality_keeps_prose_and_rejects_noise(spark, documents, prose):
     assert score_quality(docs, labels.limit(0)).where("kept").count() == docs.count()
 
 
-def kneser_ney(texts, off):
-    """A function that gives a text's perplexity, worked out pair by pair from all ``texts``."""
+def kneser_ney(texts, off, order):
+    """A function that gives a text's perplexity, worked out gram by gram from all ``texts``."""
     def steps(text):
-        found = ["#", *text.lower().split(), "#"]
-        return list(zip(found, found[1:]))
+        found = ["#"] * (order - 1) + text.lower().split() + ["#"]
+        return [tuple(found[i:i + order]) for i in range(len(found) - order + 1)]
 
-    pairs = Counter(p for t in texts for p in steps(t))
-    below = Counter(w for _, w in pairs)
-    taken = {n: off[min(n, 3) - 1] for n in [*pairs.values(), *below.values()]}
-    unknown = sum(taken[n] for n in below.values()) / len(pairs) / (len(below) + 1)
+    levels = {order: Counter(g for t in texts for g in steps(t))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter(g[1:] for g in levels[n + 1])
 
-    def p(v, w):
-        low = (below[w] - taken[below[w]]) / len(pairs) + unknown if w in below else unknown
-        after = [n for (a, _), n in pairs.items() if a == v]
-        rest = sum(taken[n] for n in after) / sum(after) if after else 1.0
-        seen = (pairs[v, w] - taken[pairs[v, w]]) / sum(after) if (v, w) in pairs else 0.0
-        return unknown if v == w and not seen else seen + rest * low
+    def p(gram):
+        if not gram:
+            return 1 / (len(levels[1]) + 1)
+        level = levels[len(gram)]
+        after = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return p(gram[1:])
+        taken = sum(off[min(n, 3) - 1] for n in after)
+        seen = level[gram] - off[min(level[gram], 3) - 1] if gram in level else 0.0
+        return (seen + taken * p(gram[1:])) / sum(after)
 
-    return lambda text: np.exp(-np.mean([np.log(p(v, w)) for v, w in steps(text)]))
+    return lambda text: np.exp(-np.mean([np.log(p(g)) for g in steps(text)]))
 
 
-@pytest.mark.parametrize("frequent", [0, 12, 1 << 18])
-def test_perplexity_is_that_of_a_word_model(spark, documents, frequent):
+@pytest.mark.parametrize("frequent, order", [(0, 3), (12, 3), (1 << 18, 3), (12, 2), (0, 4)])
+def test_perplexity_is_that_of_a_word_model(spark, documents, frequent, order):
     texts = ["The ash and the elm", "the ash is old", "an elm is an elm", "so so old"]
     others = ["the elm is old", "so so", "ash ash ash", "Ясень и вяз", "the the yew", "old", texts[0]]
     docs = documents(list(enumerate([*others, others[1], "", None])))
-    terms, unknown = train(documents(list(enumerate(texts))))
-    got = {r.mark: r.perplexity for r in perplexities(docs, terms, unknown, frequent).collect()}
-    expected = kneser_ney(texts, [0.5, 0.75, 0.9])
+    terms, unknown = train(documents(list(enumerate(texts))), order)
+    got = {r.mark: r.perplexity for r in perplexities(docs, terms, unknown, frequent, order).collect()}
+    expected = kneser_ney(texts, [0.5, 0.75, 0.9], order)
     marks = {r.text: r.mark for r in docs.select("text", text_mark().alias("mark")).collect()}
     assert len(got) == len(others)
     for text in others:
