@@ -12,7 +12,7 @@ import warnings
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equisample.session import reliable_checkpoint
+from equisample.session import reliable_checkpoint, task_slots
 
 
 def _flag(cond) -> F.Column:
@@ -27,7 +27,10 @@ def readings_profile(raw: DataFrame, key: str = "id", time: str = "eventTime", v
     copies beyond the first and ``readings`` counts distinct usable writes.
     """
     usable = F.col(value).isNotNull() & F.col(time).isNotNull()
-    per_write = (raw.groupBy(key, seq).agg(
+    # Hardly any rows share a write, so they are shuffled first: grouping them in the scan tasks
+    # would only fill memory there.
+    rows = raw.select(key, seq, time, value).repartition(task_slots(raw.sparkSession), key, seq)
+    per_write = (rows.groupBy(key, seq).agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(_flag(F.col(value).isNull())).alias("nd"),
         F.sum(_flag(F.isnan(F.col(value)))).alias("nn"),

@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from equisample.operators.audit import readings_profile
 from equisample.operators.buckets import bucket_stats, expand_windows, link_buckets
 from equisample.operators.comparison import reconcile
 from equisample.operators.readings import bind_readings
+from equisample.plans.resampling import sensor_readings
 
 
 def readings(spark, n=3000):
@@ -47,3 +49,19 @@ def test_reconcile_makes_only_written_windows(spark):
     row = got["s0", 1000]
     assert (row.unexpected, row.missing) == (2, row.expected - 1)
     assert (got["s1", 0].expected, got["s1", 0].unexpected) == (0, 1)
+
+
+def test_writes_are_not_grouped_before_they_are_shuffled(spark, capsys):
+    rows = readings(spark).unionByName(readings(spark).where("seq < 30"))
+    profile = readings_profile(rows)
+    capsys.readouterr()
+    profile.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" not in plan[plan.index("hashpartitioning(id#", plan.index("seq#")):]
+    assert {r.id: (r.rows, r.readings, r.repeated_rows) for r in profile.collect()} == {f"s{i}": (1010, 1000, 10) for i in range(3)}
+
+
+def test_bucketed_readings_are_spread_over_all_tasks(spark, scratch):
+    readings(spark).write.parquet(f"{scratch}/readings.parquet")
+    # Small partitions are not merged into a few large ones, each of which one task would have to hold.
+    assert sensor_readings(spark, scratch, bucket_ms=60_000).rdd.getNumPartitions() >= 8
