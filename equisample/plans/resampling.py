@@ -52,7 +52,7 @@ def sensor_readings(spark: SparkSession, tables: str, keep: tuple[str, ...] = ()
     if from_ms is not None:
         raw = raw.where(F.col("eventTime") >= F.timestamp_millis(F.lit(int(from_ms))))
     return bind_readings(raw, keep=keep, bucket_ms=bucket_ms, dedupe=dedupe, stretches=stretches,
-                         tasks=task_slots(spark) if stretches else None)
+                         tasks=task_slots(spark) if bucket_ms is not None else None)
 
 
 def resample_dashboard_levels(spark: SparkSession, tables: str) -> DataFrame:
