@@ -155,17 +155,18 @@ def closed_windows(state: DataFrame, start: int | None, end: int | None, width_m
         carried = F.col("prev_last_t") >= F.col("b") - retire_ms
         linked = linked.withColumn("prev_last_v", F.when(carried, F.col("prev_last_v")))
         last = F.least(last, bucket_start(F.col("last_t") + retire_ms, F.lit(width_ms).cast("long")))
-    series = state.groupBy("id").agg(F.min("b").alias("first_b"), F.max("fresh").alias("has_data"))
-    win = expand_windows(linked.join(series, "id"), width_ms, start=start, end=last)
-    value = (F.when(~F.col("at_bucket"), F.col("last_v")).when(F.col("n") > 0, window_mean())
-             .otherwise(F.col("prev_last_v")))
-    first = F.col("first_b") if start is None else F.greatest(F.col("first_b"), F.lit(start))
+    first = F.min("b") if start is None else F.greatest(F.min("b"), F.lit(start))
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-    info = F.format_string("%d %s path: %s -> %s", F.lit(call), F.when(F.col("has_data"), "data").otherwise("idle"),
+    info = F.format_string("%d %s path: %s -> %s", F.lit(call), F.when(F.max("fresh"), "data").otherwise("idle"),
                            F.date_format(F.timestamp_millis(first), iso),
                            F.date_format(F.timestamp_millis(F.lit(end - 1)), iso))
+    # Made once for each sensor: text made for every window would take longer than all the rest.
+    series = state.groupBy("id").agg(info.alias("info"))
+    win = expand_windows(linked.join(series, "id"), width_ms, start=start, end=last)
+    value = (F.when(~F.col("at_bucket"), F.col("last_v")).when(F.col("n") > 0, window_mean())
+             .otherwise(F.col("prev_last_v")))
     out = win.select("id", value.alias("value"), millis_to_timestamp("window_start").alias("windowStart"),
-                     F.lit(width_ms).cast("long").alias("windowSize"), info.alias("info"))
+                     F.lit(width_ms).cast("long").alias("windowSize"), "info")
     # A late reading's own place is no window of a sensor that had nothing before it.
     return out.where(F.col("value").isNotNull()) if late_carry else out
 

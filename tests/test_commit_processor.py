@@ -11,7 +11,7 @@ import pytest
 
 from equisample.sources.tables import read_path
 from equisample.streaming import commits as commits_module
-from equisample.streaming.commits import start_commit_processor
+from equisample.streaming.commits import STATE, closed_windows, start_commit_processor
 from frames import assert_same_rows, to_pandas
 from test_streaming import RAW, made_up_commits
 
@@ -153,3 +153,15 @@ def test_eager_writes_the_open_window_once(spark, scratch):
                                eager=True).awaitTermination()
     got = read_path(spark, f"{scratch}/out").where("id = 'a'").orderBy("windowStart").select("value").collect()
     assert [r.value for r in got] == [2.0, 8.0, 8.0]
+
+
+def test_text_is_made_once_for_each_sensor(spark, capsys):
+    state = spark.createDataFrame([("s", 0, 1, 2.0, 2.0, 10, 1, True), ("s", 5000, 1, 4.0, 4.0, 5010, 2, True)],
+                                  "id string, b long, n long, total double, last_v double, last_t long, last_seq long, fresh boolean")
+    assert state.columns == [*STATE, "fresh"]
+    windows = closed_windows(state, 2000, 8000, 1000, 3)
+    assert {r.info for r in windows.collect()} == {"3 data path: 1970-01-01T00:00:02.000 -> 1970-01-01T00:00:07.999"}
+    capsys.readouterr()
+    windows.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert plan.index("Generate") < plan.index("format_string")  # what is further down runs first
