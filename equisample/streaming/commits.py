@@ -68,6 +68,12 @@ def frontier(largest: int | None, width_ms: int, lateness_ms: int, eager: bool =
     return watermark - watermark % width_ms + (width_ms if eager else 0)
 
 
+def one_row(session: SparkSession, row: dict, schema: str) -> DataFrame:
+    """``row`` as a table with the columns of ``schema``, made without starting Python workers."""
+    fields = [column.split() for column in schema.split(", ")]
+    return session.range(0, 1, 1, 1).select(*[F.lit(row[name]).cast(kind).alias(name) for name, kind in fields])
+
+
 def read_up_to(batch: DataFrame, before: dict | None) -> dict:
     """``PROGRESS`` after ``batch``, but for ``written``."""
     times = bind_readings(batch, keep=("version",), dedupe=False)
@@ -202,7 +208,9 @@ def start_commit_processor(spark: SparkSession, source: str, schema: StructType,
         return session.read.parquet(path)
 
     def write_batch(batch: DataFrame, n: int) -> None:
-        session = batch.sparkSession
+        session = batch.sparkSession  # the stream's own
+        # Whole numbers are written faster than Spark's older form of a time, which has 12 bytes.
+        session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         whole = n - n % COMPACT - 1  # the last micro-batch with all buckets of its time
         next_whole = whole + 2 * COMPACT
         before = session.read.parquet(f"{checkpoint}/state/progress/{n - 1}").first().asDict() if n else None
@@ -230,7 +238,7 @@ def start_commit_processor(spark: SparkSession, source: str, schema: StructType,
         publish(closed_windows(state, written, now["written"], width_ms, n, late_carry, retire_ms), f"{sink}/run={run}/batch={n}")
         if n % COMPACT == COMPACT - 1:
             stored(session, "buckets", n, lambda: open_buckets(state, now["written"], retire_ms).select(*STATE), next_whole)
-        stored(session, "progress", n, lambda: session.createDataFrame([now], PROGRESS), n + 1)
+        stored(session, "progress", n, lambda: one_row(session, now, PROGRESS), n + 1)
         for path in [p for p, until in made.items() if until < n]:
             remove(session, path)
             del made[path]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 import re
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from equisample.sources.tables import read_path
@@ -165,3 +167,12 @@ def test_text_is_made_once_for_each_sensor(spark, capsys):
     windows.explain(True)
     plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
     assert plan.index("Generate") < plan.index("format_string")  # what is further down runs first
+
+
+def test_times_are_written_as_whole_numbers(spark, commits, scratch):
+    write(spark, commits, f"{scratch}/source")
+    start_commit_processor(spark, f"{scratch}/source", RAW, f"{scratch}/table", f"{scratch}/checkpoint").awaitTermination()
+    files = [pq.ParquetFile(f) for f in Path(f"{scratch}/table").rglob("*.parquet")]
+    assert files
+    for f in files:
+        assert f.schema.column(f.schema.names.index("windowStart")).physical_type == "INT64"
