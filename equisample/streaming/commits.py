@@ -211,6 +211,7 @@ def start_commit_processor(spark: SparkSession, source: str, schema: StructType,
         session = batch.sparkSession  # the stream's own
         # Whole numbers are written faster than Spark's older form of a time, which has 12 bytes.
         session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        session.conf.set("spark.sql.parquet.compression.codec", "zstd")
         whole = n - n % COMPACT - 1  # the last micro-batch with all buckets of its time
         next_whole = whole + 2 * COMPACT
         before = session.read.parquet(f"{checkpoint}/state/progress/{n - 1}").first().asDict() if n else None

@@ -176,3 +176,4 @@ def test_times_are_written_as_whole_numbers(spark, commits, scratch):
     assert files
     for f in files:
         assert f.schema.column(f.schema.names.index("windowStart")).physical_type == "INT64"
+        assert {f.metadata.row_group(g).column(0).compression for g in range(f.num_row_groups)} <= {"ZSTD"}
